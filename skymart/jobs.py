@@ -19,6 +19,7 @@ from skymart.plans.loads import Warehouse
 from skymart.plans.pipeline import Pipeline
 from skymart.plans.statuses import OPERATIONS_COLUMNS, latest_flight_status as latest_plan
 from skymart.session import new_workspace
+from skymart.operators.joins import growing
 from skymart.sources.dimensions import aircraft_dimension as aircraft_plan, airport_dimension as airport_plan
 from skymart.sources.sinks import write_colocated
 from skymart.sources.tables import Sources, batch_fingerprint
@@ -29,6 +30,10 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, new_workspace(spark, job))
 
 
+def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
+    return Pipeline(spark, source_dir, workspace=new_workspace(spark, "pipeline"))
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
@@ -106,13 +111,13 @@ def widen_boarding_passes(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_flight_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the mart built from all sources."""
     wh = _warehouse(spark, "build_flight_metrics")
-    return loads.write_mart(wh, Pipeline(spark, source_dir).mart)
+    return loads.write_mart(wh, _pipeline(spark, source_dir).mart)
 
 
 def build_aircraft_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the mart and its daily aircraft rollup."""
     wh = _warehouse(spark, "build_aircraft_daily_rollup")
-    mart = loads.write_mart(wh, Pipeline(spark, source_dir).mart)
+    mart = loads.write_mart(wh, _pipeline(spark, source_dir).mart)
     return loads.build_rollup(wh, mart)
 
 
@@ -159,7 +164,7 @@ def colocated_ticket_layout(spark: SparkSession, source_dir: str, buckets: int |
     tickets = spark.table(tickets_t)
     passes = spark.table(passes_t).select("flight_id", "ticket_no", F.lit(1).alias("__boarded")).dropDuplicates(["flight_id", "ticket_no"])
     seg = tickets.groupBy("flight_id", "ticket_no").agg(F.sum("amount").alias("amount"))
-    joined = seg.join(passes, ["flight_id", "ticket_no"], "left")
+    joined = seg.join(growing(passes), ["flight_id", "ticket_no"], "left")
     return joined.groupBy("flight_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("segments"),
         F.count("__boarded").cast("bigint").alias("boarded_segments"),
@@ -171,15 +176,15 @@ def colocated_ticket_layout(spark: SparkSession, source_dir: str, buckets: int |
 
 
 def capacity_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart_plan.capacity_feed(Pipeline(spark, source_dir).enriched)
+    return mart_plan.capacity_feed(_pipeline(spark, source_dir).enriched)
 
 
 def revenue_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart_plan.revenue_feed(Pipeline(spark, source_dir).wide_tickets)
+    return mart_plan.revenue_feed(_pipeline(spark, source_dir).wide_tickets)
 
 
 def boarding_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart_plan.boarding_feed(Pipeline(spark, source_dir).wide_passes)
+    return mart_plan.boarding_feed(_pipeline(spark, source_dir).wide_passes)
 
 
 def aircraft_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +195,7 @@ def aircraft_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def rollup_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the stored rollup with the stored mart summed the same way."""
     wh = _warehouse(spark, "rollup_reconciliation")
-    mart = loads.write_mart(wh, Pipeline(spark, source_dir).mart)
+    mart = loads.write_mart(wh, _pipeline(spark, source_dir).mart)
     return quality.rollup_reconciliation(loads.build_rollup(wh, mart), mart)
 
 
@@ -209,7 +214,7 @@ def latest_flight_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flight_operations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Pipeline(spark, source_dir).operations.select(*OPERATIONS_COLUMNS)
+    return _pipeline(spark, source_dir).operations.select(*OPERATIONS_COLUMNS)
 
 
 def compact_flight_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,70 +236,70 @@ def status_version_ties(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def route_performance(spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01") -> DataFrame:
     """The flagship route report for ``[start, end)``."""
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return reports.route_performance(p.mart, p.airports, start, end)
 
 
 def route_punctuality(spark: SparkSession, source_dir: str, start: str = "2015-11-01", end: str = "2016-09-01") -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return reports.route_punctuality(p.operations, p.airports, start, end)
 
 
 def route_punctuality_cancelled(
     spark: SparkSession, source_dir: str, start: str = "2015-11-01", end: str = "2016-09-01"
 ) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return reports.route_punctuality(p.operations, p.airports, start, end, only_status="Cancelled")
 
 
 def route_overview(spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01") -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return reports.route_overview(p.operations, p.mart, p.airports, start, end)
 
 
 def monthly_route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_route_performance(Pipeline(spark, source_dir).mart)
+    return reports.monthly_route_performance(_pipeline(spark, source_dir).mart)
 
 
 def monthly_route_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_route_punctuality(Pipeline(spark, source_dir).operations)
+    return reports.monthly_route_punctuality(_pipeline(spark, source_dir).operations)
 
 
 def airport_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.airport_punctuality(Pipeline(spark, source_dir).operations)
+    return reports.airport_punctuality(_pipeline(spark, source_dir).operations)
 
 
 def aircraft_type_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.aircraft_type_punctuality(Pipeline(spark, source_dir).operations)
+    return reports.aircraft_type_punctuality(_pipeline(spark, source_dir).operations)
 
 
 def airport_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpis_by(Pipeline(spark, source_dir).mart, "departure_airport")
+    return reports.kpis_by(_pipeline(spark, source_dir).mart, "departure_airport")
 
 
 def aircraft_type_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpis_by(Pipeline(spark, source_dir).mart, "aircraft_code")
+    return reports.kpis_by(_pipeline(spark, source_dir).mart, "aircraft_code")
 
 
 def flight_number_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpis_by(Pipeline(spark, source_dir).mart, "flight_no")
+    return reports.kpis_by(_pipeline(spark, source_dir).mart, "flight_no")
 
 
 def daily_network_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.daily_network_kpis(Pipeline(spark, source_dir).mart)
+    return reports.daily_network_kpis(_pipeline(spark, source_dir).mart)
 
 
 def city_pair_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return reports.city_pair_kpis(p.mart, p.airports)
 
 
 def fare_class_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fare_class_revenue(Pipeline(spark, source_dir).wide_tickets)
+    return reports.fare_class_revenue(_pipeline(spark, source_dir).wide_tickets)
 
 
 def flight_metrics_by_flight(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return reports.flight_metrics_by_flight(p.sources.flights, p.mart)
 
 
@@ -304,12 +309,12 @@ def route_no_shows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overboarded_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return profiles.overboarded_flights(p.sources.flights, p.sources.boarding_passes, p.aircrafts)
 
 
 def route_distances(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return profiles.route_distances(p.sources.flights, p.airports)
 
 
@@ -333,7 +338,7 @@ def _quarantine(wh: Warehouse, name: str, flagged: DataFrame, checks) -> None:
 
 def validate_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count failing schedule rows per check, quarantine them and load only passing rows."""
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     wh = _warehouse(spark, "validate_flights")
     flagged, checks = quality.flight_checks_frame(p.sources.flights, p.airports, p.aircrafts)
     _quarantine(wh, "flights", flagged, checks)
@@ -385,7 +390,7 @@ def passes_without_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flights_with_unknown_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return quality.flights_with_unknown_codes(p.sources.flights, p.airports, p.aircrafts)
 
 

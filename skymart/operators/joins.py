@@ -30,6 +30,16 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int
     return F.broadcast(df) if small else df
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data as never to be broadcast.
+
+    Size estimates of compressed files can understate a table by an order of
+    magnitude; the merge hint keeps such a join a shuffled sort-merge join,
+    which adaptive execution can still split when a key is skewed.
+    """
+    return df.hint("merge")
+
+
 def lookup(
     df: DataFrame,
     side: DataFrame,

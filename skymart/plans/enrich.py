@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions.geo import with_geodesic_km
 from skymart.functions.time import departure_date
-from skymart.operators.joins import bounded_broadcast
+from skymart.operators.joins import BROADCAST_ROW_LIMIT, rows_at_most
 from skymart.sources.dimensions import Dimension
 
 RAW_FLIGHT_COLUMNS = [
@@ -63,14 +63,20 @@ def pair_distances(pairs: DataFrame, airports: Dimension) -> DataFrame:
     )
 
 
-def route_distance_table(flights: DataFrame, airports: Dimension) -> DataFrame:
+def route_distance_table(flights: DataFrame, airports: Dimension, small: bool | None = None) -> DataFrame:
     """Distances of the airport pairs that ``flights`` fly, as a lookup side.
 
-    The pairs are collapsed with a map-side aggregate before the shuffle, and
-    the table is broadcast only after a bounded count proves it small.
+    The pairs are collapsed with a map-side aggregate before the shuffle.  The
+    table is broadcast only when it is proven small: ``small`` may say so
+    already (for instance because the flights themselves were counted);
+    otherwise the distinct pairs are counted, with a bounded count, before any
+    distance is computed.
     """
     pairs = flights.select(*PAIR).distinct()
-    return bounded_broadcast(pair_distances(pairs, airports))
+    if small is None:
+        small = rows_at_most(pairs, BROADCAST_ROW_LIMIT)
+    table = pair_distances(pairs, airports)
+    return F.broadcast(table) if small else table
 
 
 def enrich_flights(
@@ -78,6 +84,7 @@ def enrich_flights(
     airports: Dimension,
     aircrafts: Dimension,
     as_of: dt.datetime | None = None,
+    pairs_small: bool | None = None,
 ) -> DataFrame:
     """Enrich raw schedule rows, one output row per distinct input row.
 
@@ -85,11 +92,12 @@ def enrich_flights(
     airport dimension lacks puts that end at (0, 0); an unknown or null
     aircraft has capacity 0.  ``ask`` is capacity x distance.  Rows that arrive
     at or before departure are kept unchanged.  ``inserted_at`` is one stamp
-    for the whole run.
+    for the whole run.  ``pairs_small`` passes on a known size bound of the
+    airport pairs (see :func:`route_distance_table`).
     """
     raw = flights.select(*RAW_FLIGHT_COLUMNS).distinct()
     cap = aircrafts.side(aircrafts.df.select("aircraft_code", F.col("capacity").alias("__capacity")))
-    out = raw.join(route_distance_table(raw, airports), PAIR, "left").join(cap, "aircraft_code", "left")
+    out = raw.join(route_distance_table(raw, airports, pairs_small), PAIR, "left").join(cap, "aircraft_code", "left")
     return out.select(
         *RAW_FLIGHT_COLUMNS,
         departure_date("scheduled_departure").alias("departure_date"),

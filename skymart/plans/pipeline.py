@@ -17,7 +17,7 @@ from skymart.operators.joins import BROADCAST_ROW_LIMIT, rows_at_most
 from skymart.plans import mart as mart_plan
 from skymart.plans.enrich import enrich_flights
 from skymart.plans.statuses import flight_operations
-from skymart.plans.wide import PASS_FLIGHT_DEFAULTS, TICKET_FLIGHT_DEFAULTS, widen_boarding_passes, widen_tickets
+from skymart.plans.wide import TICKET_FLIGHT_DEFAULTS, widen_boarding_passes, widen_tickets
 from skymart.sources.dimensions import Dimension, aircraft_dimension, airport_dimension
 from skymart.sources.tables import Sources
 
@@ -31,8 +31,10 @@ class Pipeline:
         source_dir: str,
         as_of: dt.datetime | None = None,
         broadcast_limit: int = BROADCAST_ROW_LIMIT,
+        workspace: str | None = None,
     ):
         self.spark = spark
+        self.workspace = workspace
         self.sources = Sources(spark, source_dir)
         self.as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         self.broadcast_limit = broadcast_limit
@@ -47,20 +49,45 @@ class Pipeline:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich_flights(self.sources.flights, self.airports, self.aircrafts, self.as_of)
+        """Enriched flights; stored once in the workspace when one is given.
+
+        Storing them cuts the lineage: the distance computation runs once, and
+        the three feeds that read flights scan a small table instead of
+        re-planning the enrichment.
+        """
+        enriched = enrich_flights(self.sources.flights, self.airports, self.aircrafts, self.as_of, self.flights_small)
+        if self.workspace is None:
+            return enriched
+        path = f"{self.workspace.rstrip('/')}/flights_enriched"
+        enriched.sortWithinPartitions("flight_no", "departure_date").write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(enriched.schema).parquet(path)
 
     @cached_property
     def flights_small(self) -> bool:
-        """Whether enriched flights are proven small enough to broadcast."""
-        return rows_at_most(self.sources.flights.select("flight_id").distinct(), self.broadcast_limit)
+        """Whether the schedule is proven small enough to broadcast.
 
-    def flight_side(self, columns) -> DataFrame:
-        side = self.enriched.select("flight_id", *columns)
+        Counting raw rows with a limit stops early and needs no shuffle; the raw
+        count bounds both the distinct flights and the airport pairs they fly.
+        Beyond the limit, the distinct flights are counted exactly.
+        """
+        flights = self.sources.flights
+        if rows_at_most(flights, self.broadcast_limit):
+            return True
+        return rows_at_most(flights.select("flight_id").distinct(), self.broadcast_limit)
+
+    @cached_property
+    def flight_side(self) -> DataFrame:
+        """Enriched flights as the build side of every fact-to-flight join.
+
+        One projection serves tickets and passes alike, so a broadcast of it is
+        built once and reused by both joins.
+        """
+        side = self.enriched.select("flight_id", *TICKET_FLIGHT_DEFAULTS)
         return F.broadcast(side) if self.flights_small else side
 
     @cached_property
     def wide_tickets(self) -> DataFrame:
-        return widen_tickets(self.sources.ticket_flights, self.enriched, self.flight_side(list(TICKET_FLIGHT_DEFAULTS)))
+        return widen_tickets(self.sources.ticket_flights, self.enriched, self.flight_side)
 
     @cached_property
     def wide_passes(self) -> DataFrame:
@@ -68,7 +95,7 @@ class Pipeline:
             self.sources.boarding_passes,
             self.sources.ticket_flights,
             self.enriched,
-            self.flight_side(list(PASS_FLIGHT_DEFAULTS)),
+            self.flight_side,
         )
 
     @cached_property

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.operators.joins import bounded_broadcast
+from skymart.operators.joins import bounded_broadcast, growing
 from skymart.sources.dimensions import Dimension
 
 CANONICAL_STATUSES = ["Scheduled", "On Time", "Delayed", "Departed", "Arrived", "Cancelled"]
@@ -132,7 +132,7 @@ SEGMENT = ["flight_id", "ticket_no"]
 
 def ticket_checks_frame(tickets: DataFrame, flights: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     rows = with_copies(tickets)
-    flagged = rows.join(conflicting_keys(rows, SEGMENT), SEGMENT, "left")
+    flagged = rows.join(growing(conflicting_keys(rows, SEGMENT)), SEGMENT, "left")
     flagged = flag_known(flagged, known_keys(flights, ["flight_id"], "__known"), ["flight_id"], "__known")
     checks = {
         "unknown_flight": ~F.col("__known"),
@@ -150,8 +150,8 @@ def validate_ticket_flights(tickets: DataFrame, flights: DataFrame) -> DataFrame
 
 def pass_checks_frame(passes: DataFrame, tickets: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     rows = with_copies(passes)
-    segs = tickets.select(*SEGMENT).distinct().withColumn("__has_ticket", F.lit(True))
-    flagged = rows.join(conflicting_keys(rows, SEGMENT), SEGMENT, "left").join(segs, SEGMENT, "left")
+    segs = growing(tickets.select(*SEGMENT).distinct().withColumn("__has_ticket", F.lit(True)))
+    flagged = rows.join(growing(conflicting_keys(rows, SEGMENT)), SEGMENT, "left").join(segs, SEGMENT, "left")
     checks = {
         "no_ticket": F.col("__has_ticket").isNull(),
         "null_boarding_no": F.col("boarding_no").isNull(),
@@ -215,7 +215,7 @@ def tickets_without_flight(tickets: DataFrame, flights: DataFrame) -> DataFrame:
 
 def passes_without_ticket(passes: DataFrame, tickets: DataFrame) -> DataFrame:
     """Boarding passes whose (flight_id, ticket_no) has no ticket row."""
-    orphans = passes.distinct().join(tickets.select(*SEGMENT).distinct(), SEGMENT, "left_anti")
+    orphans = passes.distinct().join(growing(tickets.select(*SEGMENT).distinct()), SEGMENT, "left_anti")
     return orphans.groupBy(*SEGMENT).agg(F.count(F.lit(1)).cast("bigint").alias("passes"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions.time import epoch_date, epoch_timestamp, year_month
-from skymart.operators.joins import any_per_key, bounded_broadcast, fill_missed, lookup
+from skymart.operators.joins import any_per_key, bounded_broadcast, fill_missed, growing, lookup
 
 TICKET_COLUMNS = ["ticket_no", "flight_id", "flight_no", "fare_conditions", "amount"]
 PASS_COLUMNS = ["ticket_no", "flight_id", "flight_no", "boarding_no", "seat_no"]
@@ -80,7 +80,8 @@ def widen_boarding_passes(
     """
     side = flights_side if flights_side is not None else flight_side(enriched, list(PASS_FLIGHT_DEFAULTS))
     side = side.select("flight_id", *PASS_FLIGHT_DEFAULTS)
-    wide = lookup(passes.select(*PASS_COLUMNS).distinct(), ticket_segments(tickets), ["flight_id", "ticket_no"], "__ticket_hit")
+    segments = growing(ticket_segments(tickets))
+    wide = lookup(passes.select(*PASS_COLUMNS).distinct(), segments, ["flight_id", "ticket_no"], "__ticket_hit")
     wide = lookup(wide, side, "flight_id", "__flight_hit")
     wide = wide.withColumn("__flight_hit", F.col("__flight_hit") & F.col("__ticket_hit"))
     wide = fill_missed(wide, "__ticket_hit", {"fare_conditions": F.lit(""), "amount": F.lit(0).cast("decimal(10,2)")})

@@ -8,7 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: UTC for zone-less timestamps, adaptive
 # execution to coalesce small shuffles and to split skewed join partitions.
+# Broadcasts chosen from size estimates are off: the jobs broadcast only sides
+# whose row count they have checked, and adaptive execution may still turn a
+# join into a broadcast when a shuffle it has measured is small.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

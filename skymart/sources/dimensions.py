@@ -9,19 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 
-class DimensionConflict(ValueError):
-    """A dimension code has two different rows, so a lookup would be ambiguous."""
-
-
 @dataclass
 class Dimension:
-    """A loaded dimension snapshot with its proven row count."""
+    """A loaded dimension snapshot with a proven bound on its row count."""
 
     df: DataFrame
     key: str
@@ -36,26 +32,26 @@ class Dimension:
         return bounded_broadcast(self.df if df is None else df, limit, rows=self.rows)
 
 
-def load_dimension(raw: DataFrame, key: str) -> Dimension:
+def load_dimension(raw: DataFrame, key: str, limit: int = BROADCAST_ROW_LIMIT) -> Dimension:
     """Collapse identical repeats and fail if a code still has two rows.
 
-    Codes are kept exactly as given: lookups match by exact text.
+    The size bound comes from a count of raw rows that stops past ``limit``
+    (one scan, no shuffle).  The conflict check travels with the snapshot: a
+    code with two different rows raises an error as soon as the snapshot is
+    computed, whether it is stored or shipped to a join, so no separate job
+    is needed.  Codes are kept exactly as given: lookups match by exact text.
     """
-    distinct = raw.distinct()
-    stats = distinct.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(key)).alias("keys")).first()
-    nulls = distinct.where(F.col(key).isNull()).limit(1).count()
-    if stats["rows"] != stats["keys"] + nulls:
-        dup = (
-            distinct.groupBy(key)
-            .count()
-            .where(F.col("count") > 1)
-            .select(key)
-            .limit(5)
-            .collect()
-        )
-        codes = ", ".join(repr(r[0]) for r in dup)
-        raise DimensionConflict(f"{key} with conflicting rows: {codes}")
-    return Dimension(distinct, key, int(stats["rows"]))
+    rows = raw.limit(limit + 1).count()
+    cols = raw.columns
+    per_code = F.count(F.lit(1)).over(Window.partitionBy(key))
+    conflict = F.raise_error(F.concat(F.lit(f"{key} with conflicting rows: "), F.coalesce(F.col(key), F.lit("null"))))
+    checked = (
+        raw.distinct()
+        .withColumn("__rows_per_code", per_code)
+        .where(F.when(F.col("__rows_per_code") > 1, conflict).otherwise(F.lit(True)))
+        .select(*cols)
+    )
+    return Dimension(checked, key, rows)
 
 
 def aircraft_dimension(aircrafts: DataFrame) -> Dimension:
