@@ -253,3 +253,26 @@ def compact_mart_deltas(wh: Warehouse, deltas_name: str, snapshot: str) -> DataF
     merged = mart_plan.flight_metrics(deltas.select(*FLIGHT_METRICS.fieldNames()))
     overwrite_snapshot(merged.withColumn("covered_batches", F.lit(",".join(covered))), wh.path(snapshot), sort_by=MART_KEY)
     return wh.read(snapshot).select(*FLIGHT_METRICS.fieldNames())
+
+
+def _covered(wh: Warehouse, snapshot: str) -> list[str]:
+    first = wh.read(snapshot).select("covered_batches").limit(1).collect()
+    return first[0][0].split(",") if first and first[0][0] else []
+
+
+def read_mart_after_compaction(wh: Warehouse, deltas_name: str, snapshot: str) -> DataFrame:
+    """The merged mart from a compacted snapshot plus only the deltas of later batches."""
+    covered = _covered(wh, snapshot)
+    later = wh.read(deltas_name).where(~F.col("batch_id").cast("string").isin(covered))
+    both = wh.read(snapshot).select(*FLIGHT_METRICS.fieldNames()).unionByName(later.select(*FLIGHT_METRICS.fieldNames()))
+    return mart_plan.flight_metrics(both)
+
+
+def read_statuses_after_compaction(wh: Warehouse, snapshot: str) -> DataFrame:
+    """Newest status per number and date from a compacted snapshot plus later log batches."""
+    covered = _covered(wh, snapshot)
+    later = wh.read("statuses").where(~F.col("batch_id").cast("string").isin(covered))
+    cols = ["flight_no", "departure_date", "flight_id", "scheduled_departure", "status", "actual_departure", "actual_arrival", "updated_at"]
+    snap = wh.read(snapshot).select(*cols)
+    later = later.select(*[F.col(c).cast("date").alias(c) if c == "departure_date" else F.col(c) for c in cols])
+    return latest_flight_status(snap.unionByName(later))

@@ -86,3 +86,28 @@ def test_sample_load_keeps_twenty_smallest_ids(spark, sf001):
     ids = sorted(r.flight_id for r in out.collect())
     expected = sorted(r.flight_id for r in Sources(spark, sf001).flights.select("flight_id").distinct().orderBy("flight_id").limit(20).collect())
     assert ids == expected
+
+
+def test_reading_a_compacted_mart_adds_only_later_deltas(spark, sf001, scratch):
+    from skymart.plans.mart import mart_deltas
+    from skymart.sources.sinks import append_batch
+
+    p = Pipeline(spark, sf001)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    deltas = mart_deltas(p.enriched, p.wide_tickets, p.wide_passes)
+    append_batch(deltas.where(F.col("departure_date") < F.lit("2016-01-01").cast("date")), wh.path("deltas"), "b1")
+    loads.compact_mart_deltas(wh, "deltas", "snap")
+    append_batch(deltas.where(F.col("departure_date") >= F.lit("2016-01-01").cast("date")), wh.path("deltas"), "b2")
+    merged = rows(loads.read_mart_after_compaction(wh, "deltas", "snap"))
+    assert not mismatches(merged, rows(p.mart), ordered=False)
+
+
+def test_reading_compacted_statuses_adds_only_later_batches(spark, sf001, scratch):
+    src = Sources(spark, sf001)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    early = src.flight_statuses.where(F.col("updated_at") < F.lit("2016-03-01").cast("timestamp_ntz"))
+    loads.load_statuses(wh, early, "b1")
+    loads.compact_statuses(wh, "snap")
+    loads.load_statuses(wh, src.flight_statuses.subtract(early), "b2")
+    merged = rows(loads.read_statuses_after_compaction(wh, "snap"))
+    assert not mismatches(merged, rows(latest_flight_status(src.flight_statuses)), ordered=False)
