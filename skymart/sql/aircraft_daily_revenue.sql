@@ -55,7 +55,10 @@ tw AS (
          CASE WHEN e.flight_id IS NULL THEN '' ELSE e.departure_airport END AS departure_airport,
          CASE WHEN e.flight_id IS NULL THEN '' ELSE e.arrival_airport END AS arrival_airport,
          CASE WHEN e.flight_id IS NULL THEN '' ELSE e.aircraft_code END AS aircraft_code,
-         CASE WHEN e.flight_id IS NULL THEN 0.0 ELSE e.distance_km END AS distance_km
+         CASE WHEN e.flight_id IS NULL THEN 0.0 ELSE e.distance_km END AS distance_km,
+         CASE WHEN e.flight_id IS NULL THEN TIMESTAMP '1970-01-01 00:00:00' ELSE e.scheduled_departure END AS scheduled_departure,
+         CASE WHEN e.flight_id IS NULL THEN TIMESTAMP '1970-01-01 00:00:00' ELSE e.scheduled_arrival END AS scheduled_arrival,
+         CASE WHEN e.flight_id IS NULL THEN 0.0 ELSE e.ask END AS ask
   FROM (SELECT DISTINCT * FROM ticket_flights) t
   LEFT JOIN enr e ON e.flight_id = t.flight_id),
 seg AS (SELECT DISTINCT flight_id, ticket_no FROM ticket_flights),
