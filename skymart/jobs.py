@@ -160,16 +160,36 @@ def colocated_ticket_layout(spark: SparkSession, source_dir: str, buckets: int |
     tickets_t, passes_t = f"ticket_flights_{tag}", f"boarding_passes_{tag}"
     write_colocated(src.ticket_flights.distinct(), tickets_t, wh.path("colocated/ticket_flights"), ["flight_id"], n, ["flight_id", "ticket_no"])
     write_colocated(src.boarding_passes.distinct(), passes_t, wh.path("colocated/boarding_passes"), ["flight_id"], n, ["flight_id", "ticket_no"])
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    tickets = spark.table(tickets_t)
-    passes = spark.table(passes_t).select("flight_id", "ticket_no", F.lit(1).alias("__boarded")).dropDuplicates(["flight_id", "ticket_no"])
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    previous = spark.conf.get(key)
+    # Let the (flight_id, ticket_no) join reuse the flight_id buckets.  The
+    # setting is restored once the result is stored, so other jobs of the
+    # session keep co-partitioning on all join keys.
+    spark.conf.set(key, "false")
+    try:
+        tickets = spark.table(tickets_t)
+        passes = spark.table(passes_t).select("flight_id", "ticket_no", F.lit(1).alias("__boarded"))
+        passes = passes.dropDuplicates(["flight_id", "ticket_no"])
+        seg = tickets.groupBy("flight_id", "ticket_no").agg(F.sum("amount").alias("amount"))
+        joined = seg.join(growing(passes), ["flight_id", "ticket_no"], "left")
+        per_flight = joined.groupBy("flight_id").agg(
+            F.count(F.lit(1)).cast("bigint").alias("segments"),
+            F.count("__boarded").cast("bigint").alias("boarded_segments"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        )
+        per_flight.write.mode("overwrite").parquet(wh.path("per_flight"))
+    finally:
+        spark.conf.set(key, previous)
+    return wh.read("per_flight")
+
+
+def colocated_join_plan(spark: SparkSession, tickets_table: str, passes_table: str) -> DataFrame:
+    """The per-flight sums over two bucketed tables, for inspecting their plan."""
+    tickets = spark.table(tickets_table)
+    passes = spark.table(passes_table).select("flight_id", "ticket_no", F.lit(1).alias("__boarded"))
     seg = tickets.groupBy("flight_id", "ticket_no").agg(F.sum("amount").alias("amount"))
-    joined = seg.join(growing(passes), ["flight_id", "ticket_no"], "left")
-    return joined.groupBy("flight_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("segments"),
-        F.count("__boarded").cast("bigint").alias("boarded_segments"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-    )
+    joined = seg.join(growing(passes.dropDuplicates(["flight_id", "ticket_no"])), ["flight_id", "ticket_no"], "left")
+    return joined.groupBy("flight_id").agg(F.count(F.lit(1)).alias("segments"), F.count("__boarded").alias("boarded"))
 
 
 # Feeds and mart --------------------------------------------------------------

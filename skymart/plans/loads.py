@@ -137,10 +137,16 @@ def load_passes(wh: Warehouse, passes: DataFrame, batch_id: str) -> DataFrame:
 
 
 def write_mart(wh: Warehouse, mart: DataFrame, name: str = "mart") -> DataFrame:
-    """Store the merged mart by departure month, rows of one flight number together."""
+    """Store the merged mart by departure month, rows of one flight number together.
+
+    Range partitioning keeps each flight number contiguous while a number with
+    very many rows is still split across files.
+    """
     out = mart.withColumn("departure_month", (F.year("departure_date") * 100 + F.month("departure_date")).cast("int"))
     n = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
-    out = out.repartition(n, "departure_month", "flight_no").sortWithinPartitions("flight_no", "departure_date")
+    out = out.repartitionByRange(n, "departure_month", "flight_no", "departure_date").sortWithinPartitions(
+        "flight_no", "departure_date"
+    )
     out.write.mode("overwrite").partitionBy("departure_month").parquet(wh.path(name))
     return read_mart(wh, name)
 

@@ -75,9 +75,19 @@ def test_compacting_statuses_twice_or_after_more_batches(spark, sf001, scratch):
 
 
 def test_colocated_layout_joins_without_shuffle(spark, sf001):
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(key)
     out = jobs.colocated_ticket_layout(spark, sf001)
-    plan = out._jdf.queryExecution().executedPlan().toString()
     assert out.count() > 0
+    assert spark.conf.get(key) == before  # the session setting is restored
+    tables = [t.name for t in spark.catalog.listTables() if t.name.startswith(("ticket_flights_", "boarding_passes_"))]
+    tickets_t = sorted(t for t in tables if t.startswith("ticket_flights_"))[-1]
+    passes_t = tickets_t.replace("ticket_flights_", "boarding_passes_")
+    spark.conf.set(key, "false")
+    try:
+        plan = jobs.colocated_join_plan(spark, tickets_t, passes_t)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
     assert "Exchange" not in plan and "SortMergeJoin" in plan and "Bucketed: true" in plan
 
 
