@@ -25,15 +25,24 @@ def year_month(d: Column | str) -> Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
+def epoch_minute(ts: Column | str) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to a zone-less timestamp, from its calendar fields.
+
+    Built from date, hour and minute fields, so the session time zone (and its
+    daylight-saving shifts) never enters the arithmetic.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit(EPOCH_DATE).cast("date")).cast("bigint")
+    return days * 1440 + F.hour(c) * 60 + F.minute(c)
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Signed number of minute boundaries crossed from ``start`` to ``end``.
 
     Both ends are truncated to the minute first, so 10:00:50 -> 10:16:10 is 16
     minutes.  Null when either end is null.
     """
-    s = F.unix_micros(_col(start).cast("timestamp"))
-    e = F.unix_micros(_col(end).cast("timestamp"))
-    return (F.floor(e / F.lit(60_000_000)) - F.floor(s / F.lit(60_000_000))).cast("bigint")
+    return (epoch_minute(end) - epoch_minute(start)).cast("bigint")
 
 
 def epoch_date() -> Column:

@@ -29,7 +29,7 @@ PAIR = ["departure_airport", "arrival_airport"]
 def load_time(as_of: dt.datetime | None = None):
     """The load stamp of a run: ``as_of`` or the current UTC time, in whole seconds."""
     stamp = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(stamp.replace(microsecond=0)).cast("timestamp_ntz")
+    return F.lit(stamp.replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def pair_distances(pairs: DataFrame, airports: Dimension) -> DataFrame:

@@ -105,3 +105,14 @@ def test_minutes_between_counts_minute_boundaries(spark):
 def test_classify_performance(spark, yield_, load, eps, label):
     df = spark.createDataFrame([(yield_, load)], "y double, l double")
     assert df.select(classify_performance("y", "l", eps=eps).alias("p")).first().p == label
+
+
+def test_minutes_between_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2016-03-13 01:50:10", "2016-03-13 03:10:50")], "a string, b string")
+        got = df.select(minutes_between(F.col("a").cast("timestamp_ntz"), F.col("b").cast("timestamp_ntz")).alias("m"))
+        assert got.first().m == 80
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
