@@ -7,7 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from skymart.session import build_session  # noqa: E402
 
 
 def data_root() -> str:
@@ -19,6 +18,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from skymart.session import build_session
+
     session = build_session(
         "local[4]",
         app="skymart-tests",

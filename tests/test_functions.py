@@ -9,7 +9,7 @@ from skymart.functions.numeric import round_half_even, safe_ratio
 from skymart.functions.time import minutes_between
 
 
-def vincenty_reference_km(lon1, lat1, lon2, lat2):
+def vincenty_converged_km(lon1, lat1, lon2, lat2):
     """Vincenty's inverse formula iterated to convergence, in plain Python."""
     f, a, b = WGS84_F, WGS84_A, WGS84_B
     big_l = math.atan2(math.sin(math.radians(lon2 - lon1)), math.cos(math.radians(lon2 - lon1)))
@@ -52,7 +52,7 @@ def test_geodesic_matches_converged_vincenty(spark):
     df = spark.createDataFrame(PAIRS, "lon1 double, lat1 double, lon2 double, lat2 double")
     got = [r.distance_km for r in with_geodesic_km(df, "lon1", "lat1", "lon2", "lat2").collect()]
     for pair, km in zip(PAIRS, got):
-        assert km == pytest.approx(vincenty_reference_km(*pair), rel=1e-12, abs=1e-9)
+        assert km == pytest.approx(vincenty_converged_km(*pair), rel=1e-12, abs=1e-9)
 
 
 def test_geodesic_known_values_and_symmetry(spark):
