@@ -34,6 +34,20 @@ def in_window(date_col: str, start: dt.date | str, end: dt.date | str) -> Column
     return (F.col(date_col) >= _date(start)) & (F.col(date_col) < _date(end))
 
 
+def within(df: DataFrame, start: dt.date | str, end: dt.date | str, date_col: str = "departure_date") -> DataFrame:
+    """Rows with ``date_col`` in ``[start, end)``.
+
+    When the table is stored by ``departure_month`` (as the stored mart and
+    wide tables are), the matching month range is added as a partition filter
+    so that only those month folders are listed and read.
+    """
+    out = df.where(in_window(date_col, start, end))
+    if "departure_month" in df.columns:
+        s, e = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end)) - dt.timedelta(days=1)
+        out = out.where(F.col("departure_month").between(s.year * 100 + s.month, e.year * 100 + e.month))
+    return out
+
+
 def unit_ratios(with_rask: bool = True) -> dict[str, Column]:
     """Unrounded yield, load factor and revenue per seat-km from report totals."""
     ratios = {
@@ -90,7 +104,7 @@ def route_performance(
     unrounded ratios, and rows ordered by how far revenue lags the target
     revenue per seat-km (revenue - target x ASK, most negative first).
     """
-    econ = economics_by(mart.where(in_window("departure_date", start, end)), ["departure_airport", "arrival_airport"])
+    econ = economics_by(within(mart, start, end), ["departure_airport", "arrival_airport"])
     econ = econ.where(F.col("total_revenue") > 0)
     econ = with_cities(econ, airports)
     gap = F.col("total_revenue").cast("double") - F.lit(target_rask) * F.col("total_ask")
@@ -170,7 +184,9 @@ def route_overview(
     flights = ops.where(in_window("departure_date", start, end))
     punct = flights.groupBy("departure_airport", "arrival_airport").agg(*punctuality_measures())
     keys = flights.select(*FLIGHT_MATCH_KEY).distinct()
-    matched = mart.join(keys, FLIGHT_MATCH_KEY, "left_semi")
+    # A matching mart row carries the date of a flight in the window, so the
+    # window also bounds the mart side (and prunes its months when stored).
+    matched = within(mart, start, end).join(keys, FLIGHT_MATCH_KEY, "left_semi")
     econ = economics_by(matched, ["departure_airport", "arrival_airport"]).where(F.col("total_revenue") > 0)
     both = with_cities(econ.join(punct, ["departure_airport", "arrival_airport"], "inner"), airports)
     out = both.select(
@@ -211,7 +227,7 @@ def city_pair_kpis(
     mart: DataFrame, airports: Dimension, start: dt.date | str = "2016-09-01", end: dt.date | str = "2016-10-01"
 ) -> DataFrame:
     """Economics per directed city pair, airports of one city merged."""
-    per_route = mart.where(in_window("departure_date", start, end)).groupBy("departure_airport", "arrival_airport").agg(
+    per_route = within(mart, start, end).groupBy("departure_airport", "arrival_airport").agg(
         *report_totals()
     )
     cities = with_cities(per_route, airports)

@@ -121,3 +121,16 @@ def test_reading_compacted_statuses_adds_only_later_batches(spark, sf001, scratc
     loads.load_statuses(wh, src.flight_statuses.subtract(early), "b2")
     merged = rows(loads.read_statuses_after_compaction(wh, "snap"))
     assert not mismatches(merged, rows(latest_flight_status(src.flight_statuses)), ordered=False)
+
+
+def test_reports_on_a_stored_mart_prune_months(spark, sf001, scratch):
+    from skymart.plans import reports
+
+    p = Pipeline(spark, sf001)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    loads.write_mart(wh, p.mart)
+    stored = wh.read("mart")
+    report = reports.route_performance(stored, p.airports)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(departure_month" in plan
+    assert not mismatches(rows(report), rows(reports.route_performance(p.mart, p.airports)), ordered=True)
