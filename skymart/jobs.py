@@ -285,6 +285,11 @@ def monthly_route_punctuality(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.monthly_route_punctuality(_pipeline(spark, source_dir).operations)
 
 
+def delay_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights per route and month in delay bands, cancellations and no-departures."""
+    return reports.delay_distribution(_pipeline(spark, source_dir).operations)
+
+
 def airport_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.airport_punctuality(_pipeline(spark, source_dir).operations)
 

@@ -329,3 +329,37 @@ def fare_class_revenue(wide_tickets: DataFrame) -> DataFrame:
 def aircraft_daily_revenue(rollup: DataFrame) -> DataFrame:
     """Revenue per departure date and aircraft type, read from the stored rollup."""
     return rollup.select("departure_date", "aircraft_code", "revenue")
+
+
+def delay_distribution(ops: DataFrame) -> DataFrame:
+    """Flights per route and scheduled month in delay bands.
+
+    early: left before schedule; on_time: 0 to 15 minutes late; late_15_60:
+    16 to 60; late_over_60: more; cancelled: newest status exactly
+    'Cancelled'; no_departure: neither cancelled nor departed (no actual time).
+    """
+    delay = F.col("delay_minutes")
+    cancelled = F.coalesce(F.col("status") == CANCELLED, F.lit(False))
+    live = ~cancelled & delay.isNotNull()
+    grouped = ops.withColumn("month", year_month("scheduled_departure")).groupBy(
+        "month", "departure_airport", "arrival_airport"
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_flights"),
+        count_where(live & (delay < 0)).cast("bigint").alias("early"),
+        count_where(live & (delay >= 0) & (delay <= 15)).cast("bigint").alias("on_time"),
+        count_where(live & (delay > 15) & (delay <= 60)).cast("bigint").alias("late_15_60"),
+        count_where(live & (delay > 60)).cast("bigint").alias("late_over_60"),
+        count_where(cancelled).cast("bigint").alias("cancelled"),
+        count_where(~cancelled & delay.isNull()).cast("bigint").alias("no_departure"),
+    )
+    return grouped.select(
+        "month",
+        route_label("departure_airport", "arrival_airport").alias("route"),
+        "total_flights",
+        "early",
+        "on_time",
+        "late_15_60",
+        "late_over_60",
+        "cancelled",
+        "no_departure",
+    )

@@ -194,3 +194,12 @@ def test_no_python_udf_and_dimensions_broadcast(spark, small_sources):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     wide = p.wide_passes._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in wide  # passes meet ticket segments in a shuffled join, never a broadcast
+
+
+def test_delay_distribution_bands_add_up(spark, scratch):
+    p = Pipeline(spark, punctuality_sources(spark, scratch))
+    r = reports.delay_distribution(p.operations).collect()
+    assert len(r) == 1
+    row = r[0]
+    assert (row.early, row.on_time, row.late_15_60, row.late_over_60, row.cancelled, row.no_departure) == (1, 2, 1, 0, 1, 1)
+    assert row.total_flights == 6
