@@ -356,9 +356,17 @@ def query_log_search(
 # Data quality ------------------------------------------------------------------
 
 
-def _quarantine(wh: Warehouse, name: str, flagged: DataFrame, checks) -> None:
-    bad, _ok = quality.quarantine_split(flagged, checks)
+def _checked(wh: Warehouse, name: str, flagged: DataFrame, checks) -> DataFrame:
+    """Store the distinct rows with their copies and check inputs once, then quarantine the failing ones.
+
+    Counts, quarantine and the load of passing rows all read the stored table,
+    so the feed is deduplicated (one shuffle) only once.
+    """
+    flagged.write.mode("overwrite").parquet(wh.path(f"checked/{name}"))
+    stored = wh.read(f"checked/{name}")
+    bad, _ok = quality.quarantine_split(stored, checks)
     bad.write.mode("overwrite").parquet(wh.path(f"quarantine/{name}"))
+    return stored
 
 
 def validate_flights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,37 +374,34 @@ def validate_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _pipeline(spark, source_dir)
     wh = _warehouse(spark, "validate_flights")
     flagged, checks = quality.flight_checks_frame(p.sources.flights, p.airports, p.aircrafts)
-    _quarantine(wh, "flights", flagged, checks)
-    _bad, ok = quality.quarantine_split(flagged, checks)
+    stored = _checked(wh, "flights", flagged, checks)
+    _bad, ok = quality.quarantine_split(stored, checks)
     ok = ok.select(*RAW_FLIGHT_COLUMNS)
     if ok.limit(1).count() == 0:
         raise loads.LoadOrderError("no schedule row passed validation")
     wh.append_raw("flights", ok, batch_fingerprint(p.sources.flights))
-    return quality.check_counts(flagged, checks)
+    return quality.check_counts(stored, checks)
 
 
 def validate_flight_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     wh = _warehouse(spark, "validate_flight_statuses")
     flagged, checks = quality.status_checks_frame(s.flight_statuses, s.flights)
-    _quarantine(wh, "flight_statuses", flagged, checks)
-    return quality.check_counts(flagged, checks)
+    return quality.check_counts(_checked(wh, "flight_statuses", flagged, checks), checks)
 
 
 def validate_ticket_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     wh = _warehouse(spark, "validate_ticket_flights")
     flagged, checks = quality.ticket_checks_frame(s.ticket_flights, s.flights)
-    _quarantine(wh, "ticket_flights", flagged, checks)
-    return quality.check_counts(flagged, checks)
+    return quality.check_counts(_checked(wh, "ticket_flights", flagged, checks), checks)
 
 
 def validate_boarding_passes(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     wh = _warehouse(spark, "validate_boarding_passes")
     flagged, checks = quality.pass_checks_frame(s.boarding_passes, s.ticket_flights)
-    _quarantine(wh, "boarding_passes", flagged, checks)
-    return quality.check_counts(flagged, checks)
+    return quality.check_counts(_checked(wh, "boarding_passes", flagged, checks), checks)
 
 
 def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:

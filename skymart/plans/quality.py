@@ -68,11 +68,10 @@ def quarantine_split(flagged: DataFrame, checks: dict[str, Column]) -> tuple[Dat
     """
     named = flagged.withColumn("failed_checks", failed_checks(checks))
     bad = named.where(F.size("failed_checks") > 0)
-    hard = [c for c in checks.values()]
-    ok = flagged
-    for cond in hard:
-        ok = ok.where(~F.coalesce(cond, F.lit(False)))
-    return bad, ok
+    failing = F.lit(False)
+    for cond in checks.values():
+        failing = failing | F.coalesce(cond, F.lit(False))
+    return bad, flagged.where(~failing)
 
 
 # Flights -------------------------------------------------------------------
