@@ -17,16 +17,26 @@ def rows_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame,
+    limit: int = BROADCAST_ROW_LIMIT,
+    rows: int | None = None,
+    bound_by: DataFrame | None = None,
+) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven to be small.
 
     ``rows`` may be passed when the count is already known (a dimension
-    checked at load).  Otherwise the size is measured with a bounded count.
-    Beyond the limit the plain DataFrame is returned and the join falls back
-    to a shuffled sort-merge join, which adaptive execution splits if a key is
-    skewed.
+    checked at load).  ``bound_by`` is an input with at least as many rows as
+    ``df`` (the raw rows behind an aggregate): a limited count of it needs no
+    shuffle and settles the question when it is small.  Otherwise ``df``
+    itself is counted, again stopping past the limit.  Beyond the limit the
+    plain DataFrame is returned and the join falls back to a shuffled
+    sort-merge join, which adaptive execution splits if a key is skewed.
     """
-    small = rows <= limit if rows is not None else rows_at_most(df, limit)
+    if rows is not None:
+        small = rows <= limit
+    else:
+        small = (bound_by is not None and rows_at_most(bound_by, limit)) or rows_at_most(df, limit)
     return F.broadcast(df) if small else df
 
 

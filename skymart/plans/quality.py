@@ -26,7 +26,7 @@ def with_copies(df: DataFrame) -> DataFrame:
 
 def known_keys(df: DataFrame, cols: Sequence[str], flag: str) -> DataFrame:
     """Distinct key values of ``df`` with a true ``flag``, as a lookup side."""
-    return bounded_broadcast(df.select(*cols).distinct().withColumn(flag, F.lit(True)))
+    return bounded_broadcast(df.select(*cols).distinct().withColumn(flag, F.lit(True)), bound_by=df)
 
 
 def flag_known(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -244,7 +244,7 @@ def wide_ticket_reconciliation(raw_tickets: DataFrame, flights: DataFrame, wide_
     months = flights.select(
         "flight_id", (F.year("scheduled_departure") * 100 + F.month("scheduled_departure")).cast("int").alias("__m")
     ).distinct()
-    raw = raw_tickets.distinct().join(bounded_broadcast(months), "flight_id", "left")
+    raw = raw_tickets.distinct().join(bounded_broadcast(months, bound_by=flights), "flight_id", "left")
     raw = raw.groupBy(F.coalesce(F.col("__m"), F.lit(197001)).alias("departure_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("raw_amount"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions.time import departure_date, minutes_between
 from skymart.operators.dedup import latest_per_key
-from skymart.operators.joins import bounded_broadcast
+from skymart.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from skymart.plans.enrich import load_time
 
 STATUS_COLUMNS = [
@@ -96,7 +96,8 @@ def flight_operations(flights: DataFrame, statuses: DataFrame, broadcast_limit:
     is a delay of at most the grace period (false without an actual time).
     """
     latest = latest_status_per_flight(statuses).select("flight_id", "status", "actual_departure", "actual_arrival")
-    latest = bounded_broadcast(latest) if broadcast_limit is None else bounded_broadcast(latest, broadcast_limit)
+    limit = BROADCAST_ROW_LIMIT if broadcast_limit is None else broadcast_limit
+    latest = bounded_broadcast(latest, limit, bound_by=statuses)
     ops = distinct_flights(flights).join(latest, "flight_id", "left")
     delay = minutes_between("scheduled_departure", "actual_departure")
     return ops.select(
