@@ -8,8 +8,6 @@ return what they stored, read back.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +32,6 @@ def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
     return Pipeline(spark, source_dir, workspace=new_workspace(spark, "pipeline"))
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-
-
 # Dimensions ------------------------------------------------------------------
 
 
