@@ -133,4 +133,8 @@ def test_reports_on_a_stored_mart_prune_months(spark, sf001, scratch):
     report = reports.route_performance(stored, p.airports)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(departure_month" in plan
+    mart_scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "departure_month" in line][0]
+    assert "PushedFilters: [IsNotNull(departure_date), GreaterThanOrEqual(departure_date" in mart_scan
+    read_schema = mart_scan.split("ReadSchema: ")[1]
+    assert "aircraft_code" not in read_schema and "flight_no" not in read_schema
     assert not mismatches(rows(report), rows(reports.route_performance(p.mart, p.airports)), ordered=True)
