@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.llm.stored import broadcast_if_small, store, text_key
-from skymart.llm.words import mix, window_hashes, word_hashes
+from skymart.llm.words import mix, portions, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
@@ -56,7 +56,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors of each text.  Of one that several texts of a batch share, only one text asks for others; all know."""
-    for batch in batches:
+    for batch in portions(batches):
         _, text, _, anchor, place = _anchored(batch["text"])
         if not len(text):
             continue
@@ -83,7 +83,7 @@ def _suffixes(buckets: int):
     """Windows around shared anchors, packed by group; those that the batch itself shows to repeat are marked as known."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             window, text, start, anchor, place = _anchored(batch["text"])
             places = batch["places"]
             wanted = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy()) << 32 | places.flatten().to_numpy()
@@ -153,7 +153,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         totals, removed, kept = [], [], []
         for text, spans in zip(batch["text"], batch["spans"]):
             words = (text.as_py() or "").encode().split()

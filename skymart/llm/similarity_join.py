@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.components import connected_components
 from skymart.llm.stored import broadcast_if_small, store, text_key
-from skymart.llm.words import mix, window_hashes, word_hashes
+from skymart.llm.words import mix, portions, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -67,7 +67,7 @@ def _signed(values) -> pa.Array:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document its set's size and name; the batch's widely shared shingles ride on its first row."""
-    for batch in batches:
+    for batch in portions(batches):
         if not batch.num_rows:
             continue
         nodes, sizes, distinct = [], [], {}
@@ -109,7 +109,7 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int = SIMIL
 
 def _index(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             seen, keys, nodes = set(), [], []
             for s in shingle_sets(batch["text"]):
                 node = _node(s)
@@ -125,7 +125,7 @@ def _index(frequent: np.ndarray):
 
 def _load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document and gathering the packed set of shingles."""
-    for batch in batches:
+    for batch in portions(batches):
         packed = pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())
         if batch.num_rows:
             yield pa.RecordBatch.from_arrays([batch["node"], batch["places"], packed], names=["node", "places", "shingles"])
