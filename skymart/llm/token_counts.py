@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
@@ -22,7 +21,6 @@ from skymart.llm.words import portions
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 500_000
 
 
 def load_encoding(data: bytes) -> tiktoken.Encoding:
@@ -31,39 +29,16 @@ def load_encoding(data: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
-class PieceCounts(dict):
-    """Number of tokens by piece.  Tokens never reach beyond a piece."""
+def token_sizes(encoding: tiktoken.Encoding) -> np.ndarray:
+    """Bytes of each token."""
+    return np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)], np.int64)
 
-    def __init__(self, encoding: tiktoken.Encoding) -> None:
-        super().__init__()
-        self.encoding = encoding
 
-    def __missing__(self, piece: str) -> int:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = count = len(self.encoding.encode_ordinary(piece))
-        return count
-
-    def starts(self, piece: str) -> np.ndarray:
-        """The first character of each token of a piece."""
-        sizes = [len(b) for b in self.encoding.decode_tokens_bytes(self.encoding.encode_ordinary(piece))]
-        character = np.cumsum([(b & 0xC0) != 0x80 for b in piece.encode()]) - 1
-        return character[np.cumsum([0, *sizes[:-1]])]
-
-
-def section_tokens(text: str, known: PieceCounts, edges: list[int]) -> np.ndarray:
-    """Number of tokens that start in each section; ``edges`` are the sections' first characters, from 0 on."""
-    pieces = regex.findall(PIECES, text)
-    if not pieces:
-        return np.zeros(len(edges), np.int64)
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    counts = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
-    first = np.cumsum(lengths) - lengths
-    low, high = np.searchsorted(edges, first, "right") - 1, np.searchsorted(edges, first + lengths - 1, "right") - 1
-    out = np.bincount(low, np.where(low == high, counts, 0), len(edges)).astype(np.int64)
-    for i in np.flatnonzero(low != high):  # pieces that cross an edge
-        np.add.at(out, np.searchsorted(edges, first[i] + known.starts(pieces[i]), "right") - 1, 1)
-    return out
+def section_tokens(tokens: np.ndarray, sizes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Number of ``tokens`` that start in each section of the encoded text; ``edges`` are the sections' first bytes, from 0 on."""
+    lengths = sizes[tokens]
+    starts = np.cumsum(lengths) - lengths
+    return np.bincount(np.searchsorted(edges, starts, "right") - 1, minlength=len(edges))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -76,12 +51,17 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
         ranks = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PieceCounts(load_encoding(ranks))
+        encoding = load_encoding(ranks)
+        sizes = token_sizes(encoding)
         for batch in portions(batches):
             counts = []
             for text in batch["text"].to_pylist():
-                edges = [0, *(i + 1 for i, c in enumerate(text[:-1]) if c == "\n")] if text and "\n" in text else [0]
-                counts.append(section_tokens(text, known, edges) if text else np.empty(0, np.int64))
+                if not text:
+                    counts.append(np.empty(0, np.int64))
+                    continue
+                data = np.frombuffer(text.encode(), np.uint8)
+                edges = np.concatenate([[0], np.flatnonzero(data[:-1] == 10) + 1])
+                counts.append(section_tokens(encoding.encode_to_numpy(text, disallowed_special=()), sizes, edges))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([int(c.sum()) for c in counts], pa.int64()), pa.array([c.tolist() for c in counts], pa.list_(pa.int64()))],
                 names=["doc_id", "n_tokens", "section_tokens"],
