@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.llm.components import connected_components
@@ -33,8 +33,8 @@ SIMILARITY_PERCENT = 80
 # documents of one batch share it.  Which shingles are in the class decides
 # the order of the index, never the result; the class is kept small enough to
 # be sent to every task.
-BATCH_SHARED = 8
-FREQUENT_FROM = 100
+BATCH_SHARED = 3
+FREQUENT_FROM = 10
 FREQUENT_MOST = 200_000
 # Sets up to this size index pairs of frequent shingles, larger ones single
 # shingles; sets between 80 % of it and it do both, so that no link is lost.
@@ -86,17 +86,21 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int = SIMILARITY_PERCENT) -> np.ndarray:
-    """The index keys of one set.  Two sets that are similar enough have a key in common.
+def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int = SIMILARITY_PERCENT) -> tuple[np.ndarray, int]:
+    """The index keys of one set, and how many of its shared keys it may ignore.
 
-    ``frequent`` is the sorted frequent class.
+    ``frequent`` is the sorted frequent class.  Prefixes are longer than one
+    common key needs: two similar sets of rare shingles have at least
+    1 + size / 20 keys in common, by the smaller size.  So even if each of
+    them ignores its share of keys, they still meet at one.
     """
     size = len(shingles)
     spare = size - -(-size * percent // 100)  # so many shingles may be missing in the other set
+    extra = size // 20
     at = np.searchsorted(frequent, shingles)
     known = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(size, bool)
     rare, common = shingles[~known], shingles[known]
-    keys = [rare[: spare + 1]]
+    keys = [rare[: spare + 1 + extra]]
     if len(rare) <= spare:
         if size > PAIRED_SIZE * percent // 100 or size < 5:
             keys.append(common[: spare + 1 - len(rare)])
@@ -104,21 +108,25 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int = SIMIL
             head = common[: spare + 2 - len(rare)]
             i, j = np.triu_indices(len(head), 1)
             keys.append(mix(mix(head[i]) + head[j]))
-    return np.concatenate(keys)
+    return np.concatenate(keys), extra * 2 // 5 if len(rare) > spare + extra else 0
 
 
 def _index(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            seen, keys, nodes = set(), [], []
+            seen, keys, nodes, slack = set(), [], [], []
             for s in shingle_sets(batch["text"]):
                 node = _node(s)
                 if len(s) and node not in seen:
                     seen.add(node)
-                    keys.append(prefix_keys(s, frequent))
-                    nodes.append(np.full(len(keys[-1]), node, np.uint64))
+                    own, ignored = prefix_keys(s, frequent)
+                    keys.append(own)
+                    nodes.append(np.full(len(own), node, np.uint64))
+                    slack.append(np.full(len(own), ignored, np.int32))
             if keys:
-                yield pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), _signed(np.concatenate(nodes))], names=["key", "node"])
+                yield pa.RecordBatch.from_arrays(
+                    [_signed(np.concatenate(keys)), _signed(np.concatenate(nodes)), pa.array(np.concatenate(slack))], names=["key", "node", "slack"]
+                )
 
     return run
 
@@ -183,13 +191,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     frequent = np.sort(shared["shingle"].to_numpy().view(np.uint64))
 
     # Gather the sets that share a key around the smallest node of that key.
-    index = texts.select("text").mapInArrow(_index(frequent), "key bigint, node bigint")
-    index.createOrReplaceTempView("__index")
+    index = texts.select("text").mapInArrow(_index(frequent), "key bigint, node bigint, slack int")
     meets = store(
-        index.selectExpr("node", "min(node) OVER (PARTITION BY key) AS home", "max(node) OVER (PARTITION BY key) AS top")
-        .where("home < top").select("home", "node").distinct(),
+        index.selectExpr("node", "slack", "min(node) OVER (PARTITION BY key) AS home", "max(node) OVER (PARTITION BY key) AS top")
+        .where("home < top").groupBy("home", "node").agg(F.count("*").alias("keys"), F.max("slack").alias("slack")),
         "gatherings",
     )
+    # Chance meetings rest on few keys; a set ignores the weakest as far as its slack allows.
+    weakest = Window.partitionBy("node").orderBy("keys", "home").rowsBetween(Window.unboundedPreceding, 0)
+    meets = meets.withColumn("ignored", F.sum("keys").over(weakest)).where("ignored > slack")
+    # A set stays only where another one has a size that allows them to be similar.
+    sizes = described.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size")).distinct()
+    by_size = Window.partitionBy("home").orderBy("size", "node")
+    meets = store(
+        meets.join(sizes, "node")
+        .select("home", "node", "size", F.lag("size").over(by_size).alias("below"), F.lead("size").over(by_size).alias("above"))
+        .where(f"below * 100 >= size * {SIMILARITY_PERCENT} OR size * 100 >= above * {SIMILARITY_PERCENT}")
+        .select("home", "node"),
+        "sized-gatherings",
+    )
     blocks = meets.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     other = F.col("other")
