@@ -10,6 +10,7 @@ whole.  Reads of the versioned and additive tables go through their merge
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,27 +29,53 @@ from skymart.schemas import (
     TICKET_FLIGHTS,
 )
 from skymart.sources.dimensions import Dimension, aircraft_dimension, airport_dimension
-from skymart.sources.sinks import append_batch, overwrite_snapshot, read_table
+from skymart.sources.sinks import append_batch, overwrite_snapshot, read_table, replace_batches
 from skymart.sources.tables import Sources, batch_fingerprint
 
 
+# The batch that a load writes when it rebuilds a derived table from all raw rows.
+REBUILT = "rebuilt"
+
+
 class LoadOrderError(RuntimeError):
     """A load stage did not reach its wide table, so later stages must wait."""
 
 
 class Warehouse:
-    """Paths and readers of the pipeline's stored tables under ``root``."""
+    """Paths and readers of the pipeline's stored tables under ``root``.
+
+    All tables, deltas, snapshots and stream checkpoints of one time lie in a
+    generation folder.  A full reload fills a new generation and then switches
+    to it, so nothing of an earlier one can show through.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.generation = "first"
+        if self._exists(f"{self.root}/current"):
+            self.generation = spark.read.parquet(f"{self.root}/current").first()["generation"]
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{self.generation}/{name}"
+
+    def new_generation(self) -> Warehouse:
+        """An empty warehouse beside this one's tables; ``switch_to`` makes it the current one."""
+        fresh = Warehouse(self.spark, self.root)
+        fresh.generation = uuid.uuid4().hex[:12]
+        return fresh
+
+    def switch_to(self, other: Warehouse) -> None:
+        current = self.spark.createDataFrame([(other.generation,)], "generation string")
+        overwrite_snapshot(current.coalesce(1), f"{self.root}/current")
+        self.generation = other.generation
 
     def exists(self, name: str) -> bool:
+        return self._exists(self.path(name))
+
+    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
@@ -100,7 +127,7 @@ def load_flights(
     wh.append_raw("flights", flights, batch_id)
     raw = wh.raw("flights")
     enriched = enrich_flights(raw, airports, aircrafts, as_of)
-    overwrite_snapshot(enriched, wh.path("flights"), sort_by=["flight_no", "departure_date"])
+    write_flights(wh, enriched)
     stored = wh.read("flights").select(*ENRICHED_COLUMNS)
     raw_rows, stored_rows = raw.distinct().count(), stored.count()
     if raw_rows != stored_rows:
@@ -108,16 +135,20 @@ def load_flights(
     return stored
 
 
+def write_flights(wh: Warehouse, enriched: DataFrame) -> None:
+    """Replace the enriched flights, all streamed batches included, by one rebuilt batch."""
+    replace_batches(enriched, wh.path("flights"), REBUILT, sort_by=["flight_no", "departure_date"])
+
+
 def write_wide(df: DataFrame, path: str, cluster: list[str]) -> None:
-    """Write a wide table by departure month with rows of one flight together.
+    """Replace a wide table by one rebuilt batch, by departure month, rows of one flight together.
 
     Range partitioning on (month, flight, ticket) keeps each flight contiguous
     while a flight with very many rows is still split across files.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartitionByRange(n, "departure_month", *cluster).sortWithinPartitions(*cluster)
-    out.write.mode("overwrite").partitionBy("departure_month").parquet(path)
+    replace_batches(df.repartitionByRange(n, "departure_month", *cluster), path, REBUILT, partition_by=["departure_month"], sort_by=cluster)
 
 
 def load_tickets(wh: Warehouse, tickets: DataFrame, batch_id: str) -> DataFrame:
@@ -145,7 +176,7 @@ def write_mart(wh: Warehouse, mart: DataFrame, name: str = "mart") -> DataFrame:
     out = mart.withColumn("departure_month", (F.year("departure_date") * 100 + F.month("departure_date")).cast("int"))
     n = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
     out = out.repartitionByRange(n, "departure_month", "flight_no", "departure_date").sortWithinPartitions(
-        "flight_no", "departure_date"
+        "departure_month", "flight_no", "departure_date"
     )
     out.write.mode("overwrite").partitionBy("departure_month").parquet(wh.path(name))
     return read_mart(wh, name)
@@ -211,73 +242,79 @@ def ordered_load(sources: Sources, wh: Warehouse, as_of: dt.datetime | None = No
 def full_reload(sources: Sources, wh: Warehouse, as_of: dt.datetime | None = None) -> DataFrame:
     """Replace every table from the sources in dependency order and return the mart.
 
-    Raw layers are replaced (not appended to), so whatever earlier partial or
-    incremental loads left behind cannot survive a reload.
+    The reload fills a new generation of the warehouse, so no table, delta,
+    snapshot or stream checkpoint of an earlier load survives.  It also writes
+    its mart as the first delta: streams of later deliveries go on from there.
     """
-    airports, aircrafts = load_dimensions(sources, wh)
+    new = wh.new_generation()
+    airports, aircrafts = load_dimensions(sources, new)
     for name in ("flights", "ticket_flights", "boarding_passes"):
-        overwrite_snapshot(getattr(sources, name).distinct().withColumn("batch_id", F.lit("reload")), wh.path(f"raw/{name}"), partition_by=["batch_id"])
-    enriched = enrich_flights(wh.raw("flights"), airports, aircrafts, as_of)
-    overwrite_snapshot(enriched, wh.path("flights"), sort_by=["flight_no", "departure_date"])
-    write_wide(widen_tickets(wh.raw("ticket_flights"), wh.read("flights")), wh.path("tickets_wide"), ["flight_id", "ticket_no"])
+        new.append_raw(name, getattr(sources, name), "reload")
+    write_flights(new, enrich_flights(new.raw("flights"), airports, aircrafts, as_of))
+    write_wide(widen_tickets(new.raw("ticket_flights"), new.read("flights")), new.path("tickets_wide"), ["flight_id", "ticket_no"])
     write_wide(
-        widen_boarding_passes(wh.raw("boarding_passes"), wh.raw("ticket_flights"), wh.read("flights")),
-        wh.path("passes_wide"),
+        widen_boarding_passes(new.raw("boarding_passes"), new.raw("ticket_flights"), new.read("flights")),
+        new.path("passes_wide"),
         ["flight_id", "ticket_no"],
     )
-    overwrite_snapshot(
-        ingest_statuses(sources.flight_statuses, as_of).withColumn("batch_id", F.lit("reload")),
-        wh.path("statuses"),
-        partition_by=["batch_id"],
-    )
-    mart = build_mart(wh)
-    build_rollup(wh, mart)
+    append_batch(ingest_statuses(sources.flight_statuses, as_of), new.path("statuses"), "reload")
+    mart = build_mart(new)
+    build_rollup(new, mart)
+    append_batch(mart, new.path("mart_deltas/feed=reload"), "reload")
+    wh.switch_to(new)
     return mart
 
 
+def _batches(df: DataFrame) -> DataFrame:
+    """The feed (if there are several) and batch of each row of a stored table, as text."""
+    feed = F.col("feed") if "feed" in df.columns else F.lit("")
+    return df.withColumns({"covered_feed": feed.cast("string"), "covered_batch": F.col("batch_id").cast("string")})
+
+
+def record_coverage(wh: Warehouse, name: str, df: DataFrame) -> None:
+    """Note beside the snapshot ``name`` which batches of ``df`` it covers, each with its feed."""
+    overwrite_snapshot(_batches(df).select("covered_feed", "covered_batch").distinct(), wh.path(f"covered/{name}"))
+
+
+def not_covered(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
+    """The rows of ``df`` from batches that the snapshot ``name`` does not cover."""
+    keys = ["covered_feed", "covered_batch"]
+    return _batches(df).join(wh.read(f"covered/{name}"), keys, "left_anti").drop(*keys)
+
+
 def compact_statuses(wh: Warehouse, snapshot: str) -> DataFrame:
     """Write the status log's merged state (newest version per number and date) as a new snapshot.
 
-    The snapshot records the batches it covers in ``covered_batches``; readers
-    merge it with batches that arrived later.
+    The batches it covers are noted beside it; readers merge it with batches
+    that arrived later.
     """
-    log = wh.read("statuses")
-    covered = sorted(r[0] for r in log.select("batch_id").distinct().collect())
-    merged = latest_flight_status(stored_statuses(wh))
-    overwrite_snapshot(merged.withColumn("covered_batches", F.lit(",".join(covered))), wh.path(snapshot))
-    return wh.read(snapshot).drop("covered_batches")
+    record_coverage(wh, snapshot, wh.read("statuses"))
+    overwrite_snapshot(latest_flight_status(stored_statuses(wh)), wh.path(snapshot))
+    return wh.read(snapshot)
 
 
 def compact_mart_deltas(wh: Warehouse, deltas_name: str, snapshot: str) -> DataFrame:
     """Merge accumulated mart deltas into one row per key in a new snapshot.
 
-    ``covered_batches`` lists the delta batches the snapshot includes, so a
-    reader adds only deltas of later batches.
+    The feeds and batches it includes are noted beside it, so a reader adds
+    only the deltas of later batches.
     """
     deltas = wh.read(deltas_name)
-    covered = sorted(str(r[0]) for r in deltas.select("batch_id").distinct().collect())
+    record_coverage(wh, snapshot, deltas)
     merged = mart_plan.flight_metrics(deltas.select(*FLIGHT_METRICS.fieldNames()))
-    overwrite_snapshot(merged.withColumn("covered_batches", F.lit(",".join(covered))), wh.path(snapshot), sort_by=MART_KEY)
+    overwrite_snapshot(merged, wh.path(snapshot), sort_by=MART_KEY)
     return wh.read(snapshot).select(*FLIGHT_METRICS.fieldNames())
 
 
-def _covered(wh: Warehouse, snapshot: str) -> list[str]:
-    first = wh.read(snapshot).select("covered_batches").limit(1).collect()
-    return first[0][0].split(",") if first and first[0][0] else []
-
-
 def read_mart_after_compaction(wh: Warehouse, deltas_name: str, snapshot: str) -> DataFrame:
     """The merged mart from a compacted snapshot plus only the deltas of later batches."""
-    covered = _covered(wh, snapshot)
-    later = wh.read(deltas_name).where(~F.col("batch_id").cast("string").isin(covered))
-    both = wh.read(snapshot).select(*FLIGHT_METRICS.fieldNames()).unionByName(later.select(*FLIGHT_METRICS.fieldNames()))
-    return mart_plan.flight_metrics(both)
+    later = not_covered(wh, snapshot, wh.read(deltas_name)).select(*FLIGHT_METRICS.fieldNames())
+    return mart_plan.flight_metrics(wh.read(snapshot).select(*FLIGHT_METRICS.fieldNames()).unionByName(later))
 
 
 def read_statuses_after_compaction(wh: Warehouse, snapshot: str) -> DataFrame:
     """Newest status per number and date from a compacted snapshot plus later log batches."""
-    covered = _covered(wh, snapshot)
-    later = wh.read("statuses").where(~F.col("batch_id").cast("string").isin(covered))
+    later = not_covered(wh, snapshot, wh.read("statuses"))
     cols = ["flight_no", "departure_date", "flight_id", "scheduled_departure", "status", "actual_departure", "actual_arrival", "updated_at"]
     snap = wh.read(snapshot).select(*cols)
     later = later.select(*[F.col(c).cast("date").alias(c) if c == "departure_date" else F.col(c) for c in cols])

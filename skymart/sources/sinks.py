@@ -15,7 +15,7 @@ def overwrite_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (
     statistics let range filters on those columns skip data.
     """
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -31,19 +31,24 @@ def append_batch(
 ) -> None:
     """Append ``df`` to the table at ``path`` as batch ``batch_id``.
 
-    Each batch lives in its own ``batch_id=`` partition and replaces it when the
-    same batch is written again, so a retried or replayed load never doubles
-    rows.  Other batches are untouched (dynamic partition overwrite).
+    Each batch lives in its own ``batch_id=`` folder, which is replaced as a
+    whole when the same batch is written again: a replay leaves nothing of its
+    first run behind, not even in months that it no longer writes.
     """
-    out = df.withColumn("batch_id", F.lit(str(batch_id)))
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_by)
-        .parquet(path)
-    )
+    out = df.drop("batch_id")
+    if sort_by or partition_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/batch_id={batch_id}")
+
+
+def replace_batches(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Replace all batches of the table at ``path`` by ``df`` as the one batch ``batch_id``."""
+    empty = df.limit(0).withColumn("batch_id", F.lit(batch_id))
+    empty.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    append_batch(df, path, batch_id, partition_by, sort_by)
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skymart.schemas import SOURCE_SCHEMAS
 
@@ -20,13 +21,16 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def batch_fingerprint(df: DataFrame) -> str:
-    """A stable id for the files behind ``df``, used as the id of a load batch.
+    """A stable id for the delivery behind ``df``, used as the id of a load batch.
 
-    Loading the same files again yields the same id, so the load replaces its
-    earlier output instead of adding to it.
+    It is made of the files' paths, sizes and times of change.  Loading the same
+    files again yields the same id, so the load replaces its earlier output; a
+    new delivery under an old file name is a new batch.
     """
-    files = sorted(df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    file = F.col("_metadata")
+    seen = df.select(file["file_path"].alias("path"), file["file_size"].alias("size"), file["file_modification_time"].alias("time")).distinct()
+    rows = sorted(f"{r['path']} {r['size']} {r['time']}" for r in seen.collect())
+    return "d" + hashlib.sha1("\n".join(rows).encode()).hexdigest()[:16]
 
 
 class Sources:

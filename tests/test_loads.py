@@ -71,7 +71,7 @@ def test_compacting_statuses_twice_or_after_more_batches(spark, sf001, scratch):
     loads.load_statuses(wh, late, "b2")
     again = rows(loads.compact_statuses(wh, "compact_2"))
     assert not mismatches(again, rows(latest_flight_status(statuses)), ordered=False)
-    assert "b1,b2" in wh.read("compact_2").select("covered_batches").first()[0]
+    assert {r.covered_batch for r in wh.read("covered/compact_2").collect()} == {"b1", "b2"}
 
 
 def test_colocated_layout_joins_without_shuffle(spark, sf001):
@@ -138,3 +138,28 @@ def test_reports_on_a_stored_mart_prune_months(spark, sf001, scratch):
     read_schema = mart_scan.split("ReadSchema: ")[1]
     assert "aircraft_code" not in read_schema and "flight_no" not in read_schema
     assert not mismatches(rows(report), rows(reports.route_performance(p.mart, p.airports)), ordered=True)
+
+
+def test_rows_of_one_flight_stay_adjacent_in_stored_files(spark, sf01, scratch):
+    src, wh = Sources(spark, sf01), Warehouse(spark, os.path.join(scratch, "wh"))
+    loads.full_reload(src, wh)
+    for name, key in (("tickets_wide", "flight_id"), ("mart", "flight_no")):
+        files = [os.path.join(d, f) for d, _, fs in os.walk(wh.path(name)) for f in fs if f.endswith(".parquet")]
+        for f in files:
+            keys = [r[0] for r in spark.read.parquet(f).select(key).coalesce(1).collect()]
+            changes = 1 + sum(a != b for a, b in zip(keys, keys[1:]))
+            assert changes == len(set(keys)), f
+
+
+def test_a_new_delivery_under_an_old_name_is_kept(spark, sf001, scratch):
+    from skymart.sources.tables import batch_fingerprint
+
+    wh, landing = Warehouse(spark, os.path.join(scratch, "wh")), os.path.join(scratch, "landing")
+    all_rows = Sources(spark, sf001).flight_statuses
+    parts = [all_rows.where(F.col("flight_id") % 2 == k) for k in (0, 1)]
+    for part in parts:
+        part.coalesce(1).write.mode("overwrite").parquet(f"{landing}/flight_statuses.parquet")
+        delivery = Sources(spark, landing).flight_statuses
+        loads.load_statuses(wh, delivery, batch_fingerprint(delivery))
+        loads.load_statuses(wh, delivery, batch_fingerprint(delivery))
+    assert wh.read("statuses").count() == all_rows.count()

@@ -65,7 +65,7 @@ def test_rerun_and_replayed_batch_change_nothing(spark, sf001, landed, scratch):
     first = rows(inc.flight_metrics())
     again = rows(inc.flight_metrics())  # nothing new: the checkpoints resume past every batch
     assert not mismatches(again, first, ordered=False)
-    commits = os.path.join(inc.wh.root, "_checkpoints", "ticket_flights", "commits")
+    commits = inc.wh.path("_checkpoints/ticket_flights/commits")
     last = max(int(f) for f in os.listdir(commits) if f.isdigit())
     for lost in (str(last), f".{last}.crc"):  # the last batch ran but its commit was lost
         if os.path.exists(os.path.join(commits, lost)):
@@ -104,3 +104,65 @@ def test_backfilled_rollup_tracks_deltas(spark, sf001, landed, scratch):
 
     expected = rows(aircraft_daily_rollup(Pipeline(spark, sf001).mart))
     assert not mismatches(rows(inc.merged_rollup()), expected, ordered=False)
+
+
+def _deliver(spark, source, folder, keep):
+    """A landing folder with the rows of the three feeds whose flight passes ``keep``, and the dimensions."""
+    from skymart.sources.tables import Sources
+
+    src = Sources(spark, source)
+    for name in ("flights", "ticket_flights", "boarding_passes"):
+        getattr(src, name).where(keep).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    for name in ("airports", "aircrafts", "flight_statuses"):
+        getattr(src, name).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_reload_then_stream_equals_a_full_build(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from skymart.plans import loads
+    from skymart.plans.pipeline import Pipeline
+    from skymart.sources.tables import Sources
+
+    half = [_deliver(spark, sf001, f"{scratch}/half{k}", F.col("flight_id") % 2 == k) for k in (0, 1)]
+    wh = loads.Warehouse(spark, f"{scratch}/wh")
+    old = IncrementalPipeline(spark, half[1], wh)
+    loads.load_dimensions(Sources(spark, half[1]), wh)
+    old.flight_metrics()  # what an earlier run streamed must not survive the reload
+    loads.full_reload(Sources(spark, half[0]), wh)
+    inc = IncrementalPipeline(spark, half[1], wh)
+    inc.enrich_flights(with_deltas=True)
+    loads.compact_mart_deltas(wh, "mart_deltas", "mart_compact")  # between flights and tickets
+    inc.widen_tickets(with_deltas=True)
+    inc.widen_boarding_passes(with_deltas=True)
+    measures = [F.sum(c) for c in ("ask", "revenue", "boarded_count", "rpk")]
+    got, want = inc.merged_mart().agg(*measures).first(), Pipeline(spark, sf001).mart.agg(*measures).first()
+    assert [float(x) for x in got] == pytest.approx([float(x) for x in want])
+
+
+def test_a_replayed_batch_replaces_all_months(spark, scratch):
+    from skymart.sources.sinks import append_batch
+
+    rows_of = lambda month: spark.createDataFrame([(1, month)], "ticket_no int, departure_month int")
+    append_batch(rows_of(197001), f"{scratch}/t", 0, partition_by=["departure_month"])
+    append_batch(rows_of(201605), f"{scratch}/t", 0, partition_by=["departure_month"])
+    assert [r.departure_month for r in spark.read.parquet(f"{scratch}/t").collect()] == [201605]
+
+
+def test_rollup_survives_replay_and_second_backfill(spark, sf001, landed, scratch):
+    from skymart.plans.loads import Warehouse, load_dimensions
+    from skymart.schemas import FLIGHT_METRICS
+    from skymart.sources.tables import Sources
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    load_dimensions(Sources(spark, sf001), wh)
+    inc = IncrementalPipeline(spark, landed, wh)
+    inc.enrich_flights(with_deltas=True)
+    inc.backfill_rollup()
+    before = sorted(map(str, inc.merged_rollup().collect()))
+    first = wh.read("mart_deltas").where("feed = 'flights' AND batch_id = 0").select(*FLIGHT_METRICS.fieldNames()).checkpoint()
+    inc._append_deltas(first, "flights", 0)
+    assert sorted(map(str, inc.merged_rollup().collect())) == before
+    inc.backfill_rollup()
+    assert sorted(map(str, inc.merged_rollup().collect())) == before
