@@ -33,7 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Personal numbers, dates and addresses become pseudonyms; n_chars follows the text."""
-    hidden = with_pseudonyms(docs, "corpus").drop("n_replaced")
+    hidden = with_pseudonyms(docs, "corpus", "__replaced")
     return hidden.selectExpr(*["CAST(length(text) AS BIGINT) AS n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns])
 
 

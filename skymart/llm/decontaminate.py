@@ -156,19 +156,19 @@ def _merge(spans: Column, hit: Column) -> Column:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage, all columns as they were."""
-    hits = find_passages(docs, benchmark, window).where("n_hit > 0").select("text_key").distinct()
-    return docs.withColumn("text_key", text_key()).join(hits, "text_key", "left_anti").select(*docs.columns)
+    hits = find_passages(docs, benchmark, window).where("n_hit > 0").select(F.col("text_key").alias("__key")).distinct()
+    return docs.withColumn("__key", text_key()).join(hits, "__key", "left_anti").select(*docs.columns)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with the words of benchmark passages, and the gaps after them, cut out of their texts."""
-    hits = find_passages(docs, benchmark, window).where("n_hit > 0").select("text_key", "spans").dropDuplicates(["text_key"])
-    joined = docs.withColumn("text_key", text_key()).join(hits, "text_key", "left")
+    hits = find_passages(docs, benchmark, window).where("n_hit > 0").select(F.col("text_key").alias("__key"), F.col("spans").alias("__spans"))
+    joined = docs.withColumn("__key", text_key()).join(hits.dropDuplicates(["__key"]), "__key", "left")
     gap, word = WORD_GAP[:-1], "[^" + WORD_GAP[1:-1]
     pieces = F.regexp_extract_all("text", F.lit(f"{word}+{gap}*"), F.lit(0))
     lead = F.regexp_extract("text", f"^{gap}*", 0)
-    kept = F.filter(pieces, lambda p, i: ~F.exists("spans", lambda s: (i >= s["start"]) & (i < s["end"])))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(kept, "")))
+    kept = F.filter(pieces, lambda p, i: ~F.exists("__spans", lambda s: (i >= s["start"]) & (i < s["end"])))
+    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(kept, "")))
     return joined.withColumn("text", text).select(*docs.columns)
 
 

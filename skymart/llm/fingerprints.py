@@ -20,6 +20,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skymart.llm.words import mix, portions
 
@@ -121,6 +122,7 @@ def edits(a: str, b: str) -> list[tuple[int, int]]:
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ``fingerprint``; a null text has that of an empty one."""
+    docs = docs.drop("fingerprint")
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +130,7 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
             prints = [fingerprint(t.as_py() or "") for t in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints, pa.string())], names=[*batch.schema.names, "fingerprint"])
 
-    return docs.mapInArrow(run, docs.drop("fingerprint").schema.add("fingerprint", "string"))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields]).add("fingerprint", "string"))
 
 
 # ---- Neighbours: each document beside the one with the next smaller id

@@ -102,15 +102,15 @@ def mix_sources(
         f"FROM __passes"
     ).where("pass + start < passes")
     plan = plan.groupBy("s", "b").agg(F.collect_list(F.struct("pass", "start", "width", "passes")).alias("takes"))
-    luck = F.pmod(F.xxhash64("doc_id", F.col("take.pass"), F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    at = F.col("take.pass") + F.col("take.start") + luck * F.col("take.width")
+    luck = F.pmod(F.xxhash64("doc_id", F.col("__take.pass"), F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    at = F.col("__take.pass") + F.col("__take.start") + luck * F.col("__take.width")
     taken = (
         docs.select("*", F.coalesce("source", F.lit("")).alias("__s"), _block().alias("__b"))
-        .join(broadcast_if_small(plan.select(F.col("s").alias("__s"), F.col("b").alias("__b"), "takes"), len(totals) * BLOCKS), ["__s", "__b"])
-        .withColumn("take", F.explode("takes"))
-        .where(at < F.col("take.passes"))
+        .join(broadcast_if_small(plan.select(F.col("s").alias("__s"), F.col("b").alias("__b"), F.col("takes").alias("__takes")), len(totals) * BLOCKS), ["__s", "__b"])
+        .withColumn("__take", F.explode("__takes"))
+        .where(at < F.col("__take.passes"))
     )
-    return taken.select(*[docs[c] for c in docs.columns], F.col("take.pass").alias("mix_pass"), (at / F.col("take.passes")).alias("mix_position"))
+    return taken.select(*[docs[c] for c in docs.columns if c not in ("mix_pass", "mix_position")], F.col("__take.pass").alias("mix_pass"), (at / F.col("__take.passes")).alias("mix_position"))
 
 
 def source_mixture(spark, source_dir: str) -> DataFrame:

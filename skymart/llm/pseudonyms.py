@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 ROUNDS = 8
 FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
@@ -160,13 +161,14 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     return "".join(parts) + text[done:], count
 
 
-def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with the personal values in ``text`` replaced, and their number as ``n_replaced``.
+def with_pseudonyms(docs: DataFrame, key: str, column: str = "n_replaced") -> DataFrame:
+    """``docs`` with the personal values in ``text`` replaced, and their number in ``column``.
 
     All other columns stay as they are.  Null texts stay null.  Keep ``key``
     secret and the same for as long as values shall stay linked.
     """
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
+    docs = docs.drop(column)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +178,9 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
                 texts[i], counts[i] = pseudonymise(texts[i], secret)
             columns = batch.columns
             columns[at] = pa.array(texts, batch.column(at).type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=[*batch.schema.names, "n_replaced"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=[*batch.schema.names, column])
 
-    return docs.mapInArrow(run, docs.drop("n_replaced").schema.add("n_replaced", "long"))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields]).add(column, "long"))
 
 
 def pseudonymised_documents(spark, source_dir: str, key: str = "corpus") -> DataFrame:

@@ -241,8 +241,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, of each group of near-duplicates."""
-    keep = near_duplicates(docs).where("doc_id <=> component_id").select("text_key").distinct()
-    return docs.withColumn("text_key", text_key()).join(keep, "text_key", "left_semi").dropDuplicates(["text_key"]).select(*docs.columns)
+    keep = near_duplicates(docs).where("doc_id <=> component_id").select(F.col("text_key").alias("__key")).distinct()
+    return docs.withColumn("__key", text_key()).join(keep, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def duplicate_components(spark, source_dir: str) -> DataFrame:

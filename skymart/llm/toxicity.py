@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 
@@ -160,17 +161,18 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, int], np.ndarra
     return vocabulary, *fit_linear(x, vote_posteriors(votes, prior))
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with the column ``toxicity``, a probability; a null or empty text gets that of a text without telling words."""
+def with_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity") -> DataFrame:
+    """``docs`` with a probability in ``column``, which replaces one of that name; a null or empty text gets that of a text without telling words."""
     vocabulary, weights, bias = learn(docs, labels)
+    docs = docs.drop(column)
     at = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [float(1 / (1 + np.exp(-np.clip(bias + weights[f].sum(), -30, 30)))) for f in present(batch.column(at), vocabulary)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, column])
 
-    return docs.mapInArrow(score, docs.drop("toxicity").schema.add("toxicity", "double"))
+    return docs.mapInArrow(score, StructType([*docs.schema.fields]).add(column, "double"))
 
 
 def learnable(labels: DataFrame) -> DataFrame:
@@ -184,7 +186,7 @@ def _held_out():
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that are probably toxic."""
-    return with_toxicity(docs, learnable(labels)).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    return with_toxicity(docs, learnable(labels), "__toxicity").where(F.col("__toxicity") < THRESHOLD).select(*docs.columns)
 
 
 def toxicity_scores(spark, source_dir: str) -> DataFrame:
