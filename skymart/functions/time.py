@@ -36,6 +36,12 @@ def epoch_minute(ts: Column | str) -> Column:
     return days * 1440 + F.hour(c) * 60 + F.minute(c)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, free of the session time zone."""
+    seconds = F.extract(F.lit("SECOND"), _col(ts))
+    return epoch_minute(ts) * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Signed number of minute boundaries crossed from ``start`` to ``end``.
 

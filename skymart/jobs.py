@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.plans import audit, loads, mart as mart_plan, profiles, quality, reports
+from skymart.plans import audit, journeys, loads, mart as mart_plan, profiles, quality, reports, trends
 from skymart.plans.enrich import RAW_FLIGHT_COLUMNS, enrich_flights as enrich_plan
 from skymart.plans.loads import Warehouse
 from skymart.plans.pipeline import Pipeline
 from skymart.plans.statuses import OPERATIONS_COLUMNS, latest_flight_status as latest_plan
 from skymart.session import new_workspace
-from skymart.operators.joins import growing
+from skymart.operators.joins import bounded_broadcast, growing
 from skymart.sources.dimensions import aircraft_dimension as aircraft_plan, airport_dimension as airport_plan
 from skymart.sources.sinks import write_colocated
 from skymart.sources.tables import Sources, batch_fingerprint
@@ -28,8 +28,8 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, new_workspace(spark, job))
 
 
-def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
-    return Pipeline(spark, source_dir, workspace=new_workspace(spark, "pipeline"))
+def _pipeline(spark: SparkSession, source_dir: str, window: tuple[str, str] | None = None) -> Pipeline:
+    return Pipeline(spark, source_dir, workspace=new_workspace(spark, "pipeline"), window=window)
 
 
 # Dimensions ------------------------------------------------------------------
@@ -161,29 +161,22 @@ def colocated_ticket_layout(spark: SparkSession, source_dir: str, buckets: int |
     # session keep co-partitioning on all join keys.
     spark.conf.set(key, "false")
     try:
-        tickets = spark.table(tickets_t)
-        passes = spark.table(passes_t).select("flight_id", "ticket_no", F.lit(1).alias("__boarded"))
-        passes = passes.dropDuplicates(["flight_id", "ticket_no"])
-        seg = tickets.groupBy("flight_id", "ticket_no").agg(F.sum("amount").alias("amount"))
-        joined = seg.join(growing(passes), ["flight_id", "ticket_no"], "left")
-        per_flight = joined.groupBy("flight_id").agg(
-            F.count(F.lit(1)).cast("bigint").alias("segments"),
-            F.count("__boarded").cast("bigint").alias("boarded_segments"),
-            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-        )
+        per_flight = boarded_per_flight(spark.table(tickets_t), spark.table(passes_t))
         per_flight.write.mode("overwrite").parquet(wh.path("per_flight"))
     finally:
         spark.conf.set(key, previous)
     return wh.read("per_flight")
 
 
-def colocated_join_plan(spark: SparkSession, tickets_table: str, passes_table: str) -> DataFrame:
-    """The per-flight sums over two bucketed tables, for inspecting their plan."""
-    tickets = spark.table(tickets_table)
-    passes = spark.table(passes_table).select("flight_id", "ticket_no", F.lit(1).alias("__boarded"))
-    seg = tickets.groupBy("flight_id", "ticket_no").agg(F.sum("amount").alias("amount"))
-    joined = seg.join(growing(passes.dropDuplicates(["flight_id", "ticket_no"])), ["flight_id", "ticket_no"], "left")
-    return joined.groupBy("flight_id").agg(F.count(F.lit(1)).alias("segments"), F.count("__boarded").alias("boarded"))
+def boarded_per_flight(tickets: DataFrame, passes: DataFrame) -> DataFrame:
+    """Segments sold, segments boarded and revenue per flight; free of shuffles over co-located tables."""
+    boarded = passes.select("flight_id", "ticket_no", F.lit(1).alias("__boarded")).dropDuplicates(["flight_id", "ticket_no"])
+    sold = tickets.groupBy("flight_id", "ticket_no").agg(F.sum("amount").alias("amount"))
+    return sold.join(growing(boarded), ["flight_id", "ticket_no"], "left").groupBy("flight_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("segments"),
+        F.count("__boarded").cast("bigint").alias("boarded_segments"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
 
 
 # Feeds and mart --------------------------------------------------------------
@@ -194,7 +187,7 @@ def capacity_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart_plan.revenue_feed(_pipeline(spark, source_dir).wide_tickets)
+    return mart_plan.revenue_feed(_pipeline(spark, source_dir).scheduled_tickets)
 
 
 def boarding_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,7 +243,7 @@ def status_version_ties(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def route_performance(spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01") -> DataFrame:
     """The flagship route report for ``[start, end)``."""
-    p = _pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir, (start, end))
     return reports.route_performance(p.mart, p.airports, start, end)
 
 
@@ -267,7 +260,7 @@ def route_punctuality_cancelled(
 
 
 def route_overview(spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01") -> DataFrame:
-    p = _pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir, (start, end))
     return reports.route_overview(p.operations, p.mart, p.airports, start, end)
 
 
@@ -308,13 +301,13 @@ def daily_network_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_network_kpis(_pipeline(spark, source_dir).mart)
 
 
-def city_pair_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipeline(spark, source_dir)
-    return reports.city_pair_kpis(p.mart, p.airports)
+def city_pair_kpis(spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01") -> DataFrame:
+    p = _pipeline(spark, source_dir, (start, end))
+    return reports.city_pair_kpis(p.mart, p.airports, start, end)
 
 
 def fare_class_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fare_class_revenue(_pipeline(spark, source_dir).wide_tickets)
+    return reports.fare_class_revenue(_pipeline(spark, source_dir).scheduled_tickets)
 
 
 def flight_metrics_by_flight(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,6 +340,34 @@ def query_log_search(
     return audit.query_log_search(Sources(spark, source_dir).query_log, user, pattern, n)
 
 
+def route_load_factor_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load factor, yield and health class per route and month against the month before."""
+    return trends.route_load_factor_trend(_pipeline(spark, source_dir).mart)
+
+
+def fleet_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheduled block hours and seat-kilometres per aircraft type and day."""
+    return trends.fleet_utilisation(_pipeline(spark, source_dir).enriched)
+
+
+def punctuality_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's punctuality as published at its end and as known now."""
+    s = Sources(spark, source_dir)
+    return trends.punctuality_restatement(s.flights, s.flight_statuses)
+
+
+def cancelled_flight_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capacity and revenue of cancelled flights per route and month."""
+    p = _pipeline(spark, source_dir)
+    return trends.cancelled_flight_impact(p.enriched, p.sources.flight_statuses, p.sources.ticket_flights)
+
+
+def journey_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journeys and revenue between true origins and destinations."""
+    s = Sources(spark, source_dir)
+    return journeys.journey_revenue(s.ticket_flights, s.flights)
+
+
 # Data quality ------------------------------------------------------------------
 
 
@@ -481,3 +502,43 @@ def backfill_aircraft_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     inc.widen_tickets(with_deltas=True)
     inc.widen_boarding_passes(with_deltas=True)
     return inc.merged_rollup()
+
+
+FEEDS = ("flights", "ticket_flights", "boarding_passes")
+
+
+def _departing_before(sources: Sources, day: str) -> DataFrame:
+    """Ids of flights scheduled to depart before ``day``."""
+    early = sources.flights.where(F.col("scheduled_departure") < F.lit(day).cast("timestamp_ntz"))
+    return bounded_broadcast(early.select("flight_id").distinct(), bound_by=sources.flights)
+
+
+def warehouse_lifecycle(spark: SparkSession, source_dir: str, cut: str = "2016-09-01") -> DataFrame:
+    """Reload the history into a warehouse, add later deliveries, compact in between and report from its mart.
+
+    Rows of flights departing before ``cut`` are the history; all others arrive
+    as deliveries of flights, tickets and passes.  The report does not depend
+    on where the cut lies.
+    """
+    src = Sources(spark, source_dir)
+    wh = _warehouse(spark, "warehouse_lifecycle")
+    early = _departing_before(src, cut)
+    loads.full_reload(src.replaced(**{name: getattr(src, name).join(early, "flight_id", "left_semi") for name in FEEDS}), wh)
+    inc = IncrementalPipeline(spark, source_dir, wh)
+    for name, add in zip(FEEDS, (inc.add_flights, inc.add_tickets, inc.add_passes)):
+        feed = getattr(src, name)
+        add(feed.join(early, "flight_id", "left_anti").distinct(), batch_fingerprint(feed))
+        if name != FEEDS[-1]:
+            inc.compact()
+    return reports.monthly_network(inc.merged_mart())
+
+
+def late_flight_corrections(spark: SparkSession, source_dir: str, since: str = "2016-09-01") -> DataFrame:
+    """Load flights departing from ``since`` on after all facts, repair the mart and return the corrections."""
+    src = Sources(spark, source_dir)
+    wh = _warehouse(spark, "late_flight_corrections")
+    early = _departing_before(src, since)
+    loads.full_reload(src.replaced(flights=src.flights.join(early, "flight_id", "left_semi")), wh)
+    inc = IncrementalPipeline(spark, source_dir, wh)
+    inc.add_flights(src.flights.join(early, "flight_id", "left_anti"), batch_fingerprint(src.flights))
+    return inc.correct_late_arrivals().drop("ask")

@@ -13,8 +13,12 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def rows_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; stops counting past the limit."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows.
+
+    A plain count: every task sends one number, and a scan of stored files
+    answers from their footers.
+    """
+    return df.count() <= limit
 
 
 def bounded_broadcast(
@@ -27,9 +31,9 @@ def bounded_broadcast(
 
     ``rows`` may be passed when the count is already known (a dimension
     checked at load).  ``bound_by`` is an input with at least as many rows as
-    ``df`` (the raw rows behind an aggregate): a limited count of it needs no
-    shuffle and settles the question when it is small.  Otherwise ``df``
-    itself is counted, again stopping past the limit.  Beyond the limit the
+    ``df`` (the raw rows behind an aggregate): counting it needs no shuffle and
+    settles the question when it is small.  Otherwise ``df`` itself is counted.
+    Beyond the limit the
     plain DataFrame is returned and the join falls back to a shuffled
     sort-merge join, which adaptive execution splits if a key is skewed.
     """

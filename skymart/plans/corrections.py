@@ -1,0 +1,46 @@
+"""Corrections of facts that were loaded before the flight or ticket they belong to.
+
+Such facts lie on the 1970 placeholder date.  Once their flight is known, a
+correction takes them from the placeholder key and adds them to the flight's
+own key.  Corrections are a function of the stored tables, never of earlier
+corrections, so computing them again gives the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skymart.functions.time import epoch_date
+from skymart.operators.joins import bounded_broadcast
+from skymart.plans.mart import flight_metrics, pass_deltas, ticket_deltas
+from skymart.plans.wide import PASS_COLUMNS, TICKET_COLUMNS, widen_boarding_passes, widen_tickets
+
+# The stored month that holds facts without a flight.
+PLACEHOLDER_MONTH = 197001
+
+
+def unplaced(wide: DataFrame) -> DataFrame:
+    """Stored facts that found no flight; reads only the placeholder month."""
+    on_placeholder = (F.col("departure_month") == PLACEHOLDER_MONTH) & (F.col("departure_date") == epoch_date())
+    return wide.where(on_placeholder & (F.col("departure_airport") == "")).drop("batch_id").distinct()
+
+
+def _taken_back(deltas: DataFrame) -> DataFrame:
+    return deltas.withColumns({c: -F.col(c) for c in ("revenue", "boarded_count", "rpk")})
+
+
+def late_arrival_corrections(wide_tickets: DataFrame, wide_passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
+    """Mart deltas that move facts from the placeholder to the flights that are known by now.
+
+    Facts that still have no flight cancel out.  Of the raw tickets only those
+    of unplaced passes are looked up.
+    """
+    lone_tickets, lone_passes = unplaced(wide_tickets), unplaced(wide_passes)
+    segment = ["flight_id", "ticket_no"]
+    theirs = tickets.join(bounded_broadcast(lone_passes.select(*segment).distinct()), segment, "left_semi")
+    placed_tickets = widen_tickets(lone_tickets.select(*TICKET_COLUMNS), flights)
+    placed_passes = widen_boarding_passes(lone_passes.select(*PASS_COLUMNS), theirs, flights)
+    deltas = ticket_deltas(placed_tickets).unionByName(pass_deltas(placed_passes))
+    before = ticket_deltas(lone_tickets).unionByName(pass_deltas(lone_passes))
+    return flight_metrics(deltas.unionByName(_taken_back(before).select(*deltas.columns)))

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymart.functions.time import EPOCH_DATE
 from skymart.operators.joins import BROADCAST_ROW_LIMIT, rows_at_most
 from skymart.plans import mart as mart_plan
 from skymart.plans.enrich import enrich_flights
@@ -32,10 +33,18 @@ class Pipeline:
         as_of: dt.datetime | None = None,
         broadcast_limit: int = BROADCAST_ROW_LIMIT,
         workspace: str | None = None,
+        window: tuple[str, str] | None = None,
     ):
+        """``window`` = (start, end) keeps flights departing in ``[start, end)`` and the facts of those flights.
+
+        The restriction reaches the scans, before any fact is deduplicated or
+        shuffled.  A window over the 1970 placeholder date needs facts without
+        a flight and therefore restricts nothing.
+        """
         self.spark = spark
         self.workspace = workspace
         self.sources = Sources(spark, source_dir)
+        self.window = None if window is None or window[0] <= EPOCH_DATE < window[1] else window
         self.as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         self.broadcast_limit = broadcast_limit
 
@@ -47,6 +56,22 @@ class Pipeline:
     def aircrafts(self) -> Dimension:
         return aircraft_dimension(self.sources.aircrafts)
 
+    @cached_property
+    def flights(self) -> DataFrame:
+        """Raw flights, of the window if there is one."""
+        if self.window is None:
+            return self.sources.flights
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in self.window)
+        return self.sources.flights.where((F.col("scheduled_departure") >= start) & (F.col("scheduled_departure") < end))
+
+    def _facts(self, name: str) -> DataFrame:
+        """Raw facts, of the window's flights if there is a window."""
+        facts = getattr(self.sources, name)
+        if self.window is None:
+            return facts
+        ids = self.flights.select("flight_id").distinct()
+        return facts.join(F.broadcast(ids) if self.flights_small else ids, "flight_id", "left_semi")
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Enriched flights; stored once in the workspace when one is given.
@@ -55,7 +80,7 @@ class Pipeline:
         the three feeds that read flights scan a small table instead of
         re-planning the enrichment.
         """
-        enriched = enrich_flights(self.sources.flights, self.airports, self.aircrafts, self.as_of, self.flights_small)
+        enriched = enrich_flights(self.flights, self.airports, self.aircrafts, self.as_of, self.flights_small)
         if self.workspace is None:
             return enriched
         path = f"{self.workspace.rstrip('/')}/flights_enriched"
@@ -66,11 +91,10 @@ class Pipeline:
     def flights_small(self) -> bool:
         """Whether the schedule is proven small enough to broadcast.
 
-        Counting raw rows with a limit stops early and needs no shuffle; the raw
-        count bounds both the distinct flights and the airport pairs they fly.
+        Counting raw rows needs no shuffle; the raw count bounds both the distinct flights and the airport pairs they fly.
         Beyond the limit, the distinct flights are counted exactly.
         """
-        flights = self.sources.flights
+        flights = self.flights
         if rows_at_most(flights, self.broadcast_limit):
             return True
         return rows_at_most(flights.select("flight_id").distinct(), self.broadcast_limit)
@@ -87,13 +111,22 @@ class Pipeline:
 
     @cached_property
     def wide_tickets(self) -> DataFrame:
-        return widen_tickets(self.sources.ticket_flights, self.enriched, self.flight_side)
+        return widen_tickets(self._facts("ticket_flights"), self.enriched, self.flight_side)
+
+    @cached_property
+    def scheduled_tickets(self) -> DataFrame:
+        """Wide tickets for reports on money alone: distance and seat-kilometres are left at 0, so none is computed."""
+        plain = self.flights.distinct().withColumns(
+            {"departure_date": F.to_date("scheduled_departure"), "distance_km": F.lit(0.0), "ask": F.lit(0.0)}
+        )
+        side = plain.select("flight_id", *TICKET_FLIGHT_DEFAULTS)
+        return widen_tickets(self._facts("ticket_flights"), plain, F.broadcast(side) if self.flights_small else side)
 
     @cached_property
     def wide_passes(self) -> DataFrame:
         return widen_boarding_passes(
-            self.sources.boarding_passes,
-            self.sources.ticket_flights,
+            self._facts("boarding_passes"),
+            self._facts("ticket_flights"),
             self.enriched,
             self.flight_side,
         )

@@ -229,10 +229,10 @@ def flights_with_unknown_codes(flights: DataFrame, airports: Dimension, aircraft
             )
         )
     )
-    known = airports.side(airports.df.select(F.lit("airport").alias("kind"), F.col("airport_code").alias("code"))).unionByName(
-        aircrafts.side(aircrafts.df.select(F.lit("aircraft").alias("kind"), F.col("aircraft_code").alias("code")))
+    known = airports.df.select(F.lit("airport").alias("kind"), F.col("airport_code").alias("code")).unionByName(
+        aircrafts.df.select(F.lit("aircraft").alias("kind"), F.col("aircraft_code").alias("code"))
     )
-    unknown = uses.join(F.broadcast(known), ["kind", "code"], "left_anti")
+    unknown = uses.join(bounded_broadcast(known, rows=airports.rows + aircrafts.rows), ["kind", "code"], "left_anti")
     return unknown.groupBy("kind", "code").agg(F.count_distinct("flight_id").cast("bigint").alias("flights"))
 
 

@@ -242,13 +242,17 @@ def city_pair_kpis(
     )
 
 
-def monthly_route_performance(mart: DataFrame, min_yield: float = 11.0, min_load: float = 0.7) -> DataFrame:
-    """Economics and health class per route and departure month, placeholder date excluded."""
+def monthly_economics(mart: DataFrame) -> DataFrame:
+    """Totals and unit ratios per earning route and departure month, placeholder date excluded."""
     dated = mart.where(F.col("departure_date") != F.lit(EPOCH_DATE).cast("date")).withColumn(
         "month", year_month("departure_date")
     )
-    econ = economics_by(dated, ["month", "departure_airport", "arrival_airport"]).where(F.col("total_revenue") > 0)
-    return econ.select(
+    return economics_by(dated, ["month", "departure_airport", "arrival_airport"]).where(F.col("total_revenue") > 0)
+
+
+def monthly_route_performance(mart: DataFrame, min_yield: float = 11.0, min_load: float = 0.7) -> DataFrame:
+    """Economics and health class per route and departure month, placeholder date excluded."""
+    return monthly_economics(mart).select(
         "month",
         route_label("departure_airport", "arrival_airport").alias("route"),
         "total_ask",
@@ -261,6 +265,16 @@ def monthly_route_performance(mart: DataFrame, min_yield: float = 11.0, min_load
     )
 
 
+def monthly_network(mart: DataFrame) -> DataFrame:
+    """Network totals, unit ratios and number of mart keys per departure month; 197001 holds the placeholder date."""
+    return (
+        mart.groupBy(year_month("departure_date").alias("month"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("mart_keys"), *report_totals())
+        .withColumns(unit_ratios())
+        .select("month", "mart_keys", "total_ask", "total_passengers", "total_revenue", "total_rpk", "yield", "load_factor", "rask")
+    )
+
+
 def monthly_route_punctuality(ops: DataFrame) -> DataFrame:
     """Punctuality per route and scheduled departure month over the whole history."""
     grouped = ops.withColumn("month", year_month("scheduled_departure")).groupBy(

@@ -32,16 +32,15 @@ class Dimension:
         return bounded_broadcast(self.df if df is None else df, limit, rows=self.rows)
 
 
-def load_dimension(raw: DataFrame, key: str, limit: int = BROADCAST_ROW_LIMIT) -> Dimension:
+def load_dimension(raw: DataFrame, key: str) -> Dimension:
     """Collapse identical repeats and fail if a code still has two rows.
 
-    The size bound comes from a count of raw rows that stops past ``limit``
-    (one scan, no shuffle).  The conflict check travels with the snapshot: a
+    The size bound is the number of raw rows (one scan, no shuffle).  The conflict check travels with the snapshot: a
     code with two different rows raises an error as soon as the snapshot is
     computed, whether it is stored or shipped to a join, so no separate job
     is needed.  Codes are kept exactly as given: lookups match by exact text.
     """
-    rows = raw.limit(limit + 1).count()
+    rows = raw.count()
     cols = raw.columns
     per_code = F.count(F.lit(1)).over(Window.partitionBy(key))
     conflict = F.raise_error(F.concat(F.lit(f"{key} with conflicting rows: "), F.coalesce(F.col(key), F.lit("null"))))

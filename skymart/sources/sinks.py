@@ -70,9 +70,10 @@ def write_colocated(
     """Store ``df`` bucketed by ``key`` so rows with one key share a bucket file.
 
     Tables written this way with the same key and bucket count join and
-    aggregate on that key without a shuffle.
+    aggregate on that key without a shuffle.  Rows are dealt to their buckets
+    before the write, so each bucket is one file however many tasks there are.
     """
-    writer = df.write.mode("overwrite").option("path", path).bucketBy(buckets, *key)
+    writer = df.repartition(buckets, *key).write.mode("overwrite").option("path", path).bucketBy(buckets, *key)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)

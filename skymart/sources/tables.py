@@ -47,3 +47,9 @@ class Sources:
         if name not in self._cache:
             self._cache[name] = read_source(self.spark, self.source_dir, name)
         return self._cache[name]
+
+    def replaced(self, **tables: DataFrame) -> Sources:
+        """The same sources with the given feeds in place of the landed ones, such as one part of a delivery."""
+        other = Sources(self.spark, self.source_dir)
+        other._cache = {**self._cache, **tables}
+        return other

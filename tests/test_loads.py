@@ -85,7 +85,7 @@ def test_colocated_layout_joins_without_shuffle(spark, sf001):
     passes_t = tickets_t.replace("ticket_flights_", "boarding_passes_")
     spark.conf.set(key, "false")
     try:
-        plan = jobs.colocated_join_plan(spark, tickets_t, passes_t)._jdf.queryExecution().executedPlan().toString()
+        plan = jobs.boarded_per_flight(spark.table(tickets_t), spark.table(passes_t))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(key, before)
     assert "Exchange" not in plan and "SortMergeJoin" in plan and "Bucketed: true" in plan
