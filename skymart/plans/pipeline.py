@@ -17,6 +17,7 @@ from skymart.functions.time import EPOCH_DATE
 from skymart.operators.joins import BROADCAST_ROW_LIMIT, rows_at_most
 from skymart.plans import mart as mart_plan
 from skymart.plans.enrich import enrich_flights
+from skymart.plans.reports import in_window
 from skymart.plans.statuses import flight_operations
 from skymart.plans.wide import TICKET_FLIGHT_DEFAULTS, widen_boarding_passes, widen_tickets
 from skymart.sources.dimensions import Dimension, aircraft_dimension, airport_dimension
@@ -133,7 +134,9 @@ class Pipeline:
 
     @cached_property
     def deltas(self) -> DataFrame:
-        return mart_plan.mart_deltas(self.enriched, self.wide_tickets, self.wide_passes)
+        deltas = mart_plan.mart_deltas(self.enriched, self.wide_tickets, self.wide_passes)
+        # A pass without a ticket lies on the placeholder date even if its flight is in the window.
+        return deltas if self.window is None else deltas.where(in_window("departure_date", *self.window))
 
     @cached_property
     def mart(self) -> DataFrame:

@@ -166,3 +166,28 @@ def test_rollup_survives_replay_and_second_backfill(spark, sf001, landed, scratc
     assert sorted(map(str, inc.merged_rollup().collect())) == before
     inc.backfill_rollup()
     assert sorted(map(str, inc.merged_rollup().collect())) == before
+
+
+def test_facts_before_their_flight_end_on_the_flights_keys(spark, sf001, scratch):
+    from skymart.plans.mart import aircraft_daily_rollup
+
+    landing = os.path.join(scratch, "landing")
+    land(spark, sf001, landing, parts=2, files={"flights": 1, "ticket_flights": 1, "flight_statuses": 0})
+    inc = incremental(spark, landing, scratch)
+    inc.flight_metrics()
+    inc.backfill_rollup()
+    land(spark, sf001, landing, parts=2, files={"flight_statuses": 0})  # the other flights and tickets follow
+    inc.flight_metrics()
+    expected = Pipeline(spark, sf001).mart
+    assert not mismatches(rows(inc.merged_mart()), rows(expected), ordered=False)
+    assert not mismatches(rows(inc.merged_rollup()), rows(aircraft_daily_rollup(expected)), ordered=False)
+    once = rows(inc.correct_late_arrivals())
+    assert once and not mismatches(rows(inc.correct_late_arrivals()), once, ordered=False)
+    assert not mismatches(rows(inc.merged_mart()), rows(expected), ordered=False)
+
+
+def test_lifecycle_report_does_not_depend_on_the_cut(spark, sf001):
+    from skymart import jobs
+
+    early, late = (rows(jobs.warehouse_lifecycle(spark, sf001, cut)) for cut in ("2016-02-10", "2030-01-01"))
+    assert early and not mismatches(early, late, ordered=False)
