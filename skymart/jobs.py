@@ -3,7 +3,9 @@
 Every job reads the source tables of ``source_dir`` (see ``skymart.schemas``)
 and returns its result as a DataFrame.  Jobs that store tables write them to a
 fresh folder under the cluster's shared folder (``spark.checkpoint.dir``) and
-return what they stored, read back.
+return what they stored, read back.  Reports on the mart or on punctuality also
+accept ``warehouse``, the folder of an existing warehouse, and then read its
+tables instead of the sources.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from skymart.sources.dimensions import aircraft_dimension as aircraft_plan, airp
 from skymart.sources.sinks import write_colocated
 from skymart.sources.tables import Sources, batch_fingerprint
 from skymart.streaming.incremental import IncrementalPipeline, live_route_totals as route_totals
+from skymart.streaming.stored import StoredTables
 
 
 def _warehouse(spark: SparkSession, job: str) -> Warehouse:
@@ -32,6 +35,13 @@ def _pipeline(spark: SparkSession, source_dir: str, window: tuple[str, str] | No
     return Pipeline(spark, source_dir, workspace=new_workspace(spark, "pipeline"), window=window)
 
 
+def _tables(
+    spark: SparkSession, source_dir: str, warehouse: str | None, window: tuple[str, str] | None = None
+) -> Pipeline | StoredTables:
+    """What a report reads: the tables of an existing warehouse if its folder is given, else a build from the sources."""
+    return _pipeline(spark, source_dir, window) if warehouse is None else StoredTables(spark, warehouse)
+
+
 # Dimensions ------------------------------------------------------------------
 
 
@@ -241,68 +251,76 @@ def status_version_ties(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reports -------------------------------------------------------------------------
 
 
-def route_performance(spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01") -> DataFrame:
+def route_performance(
+    spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01", warehouse: str | None = None
+) -> DataFrame:
     """The flagship route report for ``[start, end)``."""
-    p = _pipeline(spark, source_dir, (start, end))
+    p = _tables(spark, source_dir, warehouse, (start, end))
     return reports.route_performance(p.mart, p.airports, start, end)
 
 
-def route_punctuality(spark: SparkSession, source_dir: str, start: str = "2015-11-01", end: str = "2016-09-01") -> DataFrame:
-    p = _pipeline(spark, source_dir)
+def route_punctuality(
+    spark: SparkSession, source_dir: str, start: str = "2015-11-01", end: str = "2016-09-01", warehouse: str | None = None
+) -> DataFrame:
+    p = _tables(spark, source_dir, warehouse)
     return reports.route_punctuality(p.operations, p.airports, start, end)
 
 
 def route_punctuality_cancelled(
-    spark: SparkSession, source_dir: str, start: str = "2015-11-01", end: str = "2016-09-01"
+    spark: SparkSession, source_dir: str, start: str = "2015-11-01", end: str = "2016-09-01", warehouse: str | None = None
 ) -> DataFrame:
-    p = _pipeline(spark, source_dir)
+    p = _tables(spark, source_dir, warehouse)
     return reports.route_punctuality(p.operations, p.airports, start, end, only_status="Cancelled")
 
 
-def route_overview(spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01") -> DataFrame:
-    p = _pipeline(spark, source_dir, (start, end))
+def route_overview(
+    spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01", warehouse: str | None = None
+) -> DataFrame:
+    p = _tables(spark, source_dir, warehouse, (start, end))
     return reports.route_overview(p.operations, p.mart, p.airports, start, end)
 
 
-def monthly_route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_route_performance(_pipeline(spark, source_dir).mart)
+def monthly_route_performance(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.monthly_route_performance(_tables(spark, source_dir, warehouse).mart)
 
 
-def monthly_route_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_route_punctuality(_pipeline(spark, source_dir).operations)
+def monthly_route_punctuality(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.monthly_route_punctuality(_tables(spark, source_dir, warehouse).operations)
 
 
-def delay_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def delay_distribution(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Flights per route and month in delay bands, cancellations and no-departures."""
-    return reports.delay_distribution(_pipeline(spark, source_dir).operations)
+    return reports.delay_distribution(_tables(spark, source_dir, warehouse).operations)
 
 
-def airport_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.airport_punctuality(_pipeline(spark, source_dir).operations)
+def airport_punctuality(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.airport_punctuality(_tables(spark, source_dir, warehouse).operations)
 
 
-def aircraft_type_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.aircraft_type_punctuality(_pipeline(spark, source_dir).operations)
+def aircraft_type_punctuality(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.aircraft_type_punctuality(_tables(spark, source_dir, warehouse).operations)
 
 
-def airport_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpis_by(_pipeline(spark, source_dir).mart, "departure_airport")
+def airport_kpis(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.kpis_by(_tables(spark, source_dir, warehouse).mart, "departure_airport")
 
 
-def aircraft_type_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpis_by(_pipeline(spark, source_dir).mart, "aircraft_code")
+def aircraft_type_kpis(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.kpis_by(_tables(spark, source_dir, warehouse).mart, "aircraft_code")
 
 
-def flight_number_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpis_by(_pipeline(spark, source_dir).mart, "flight_no")
+def flight_number_kpis(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.kpis_by(_tables(spark, source_dir, warehouse).mart, "flight_no")
 
 
-def daily_network_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.daily_network_kpis(_pipeline(spark, source_dir).mart)
+def daily_network_kpis(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return reports.daily_network_kpis(_tables(spark, source_dir, warehouse).mart)
 
 
-def city_pair_kpis(spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01") -> DataFrame:
-    p = _pipeline(spark, source_dir, (start, end))
+def city_pair_kpis(
+    spark: SparkSession, source_dir: str, start: str = "2016-09-01", end: str = "2016-10-01", warehouse: str | None = None
+) -> DataFrame:
+    p = _tables(spark, source_dir, warehouse, (start, end))
     return reports.city_pair_kpis(p.mart, p.airports, start, end)
 
 
@@ -340,9 +358,9 @@ def query_log_search(
     return audit.query_log_search(Sources(spark, source_dir).query_log, user, pattern, n)
 
 
-def route_load_factor_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_load_factor_trend(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load factor, yield and health class per route and month against the month before."""
-    return trends.route_load_factor_trend(_pipeline(spark, source_dir).mart)
+    return trends.route_load_factor_trend(_tables(spark, source_dir, warehouse).mart)
 
 
 def fleet_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.operators.joins import bounded_broadcast, growing
@@ -34,9 +34,18 @@ def flag_known(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) ->
     return df.join(keys, list(on), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def conflicting_keys(distinct_rows: DataFrame, key: Sequence[str], flag: str = "__conflict") -> DataFrame:
-    """Per key, whether it has two or more distinct rows."""
-    return distinct_rows.groupBy(*key).agg((F.count(F.lit(1)) >= 2).alias(flag))
+def with_conflicts(distinct_rows: DataFrame, key: Sequence[str], flag: str = "__conflict") -> DataFrame:
+    """``distinct_rows`` with ``flag``: whether another distinct row has the same key.
+
+    A row whose key has a null conflicts with none.  Such rows are spread by
+    their content, so that many of them do not meet in one task.
+    """
+    complete = F.lit(True)
+    for col in key:
+        complete = complete & F.col(col).isNotNull()
+    alone = F.when(~complete, F.xxhash64(*distinct_rows.columns))
+    per_key = Window.partitionBy(*key, alone)
+    return distinct_rows.withColumn(flag, complete & (F.count(F.lit(1)).over(per_key) >= 2))
 
 
 def check_counts(flagged: DataFrame, checks: dict[str, Column]) -> DataFrame:
@@ -130,8 +139,7 @@ SEGMENT = ["flight_id", "ticket_no"]
 
 
 def ticket_checks_frame(tickets: DataFrame, flights: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    rows = with_copies(tickets)
-    flagged = rows.join(growing(conflicting_keys(rows, SEGMENT)), SEGMENT, "left")
+    flagged = with_conflicts(with_copies(tickets), SEGMENT)
     flagged = flag_known(flagged, known_keys(flights, ["flight_id"], "__known"), ["flight_id"], "__known")
     checks = {
         "unknown_flight": ~F.col("__known"),
@@ -148,9 +156,9 @@ def validate_ticket_flights(tickets: DataFrame, flights: DataFrame) -> DataFrame
 
 
 def pass_checks_frame(passes: DataFrame, tickets: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    rows = with_copies(passes)
     segs = growing(tickets.select(*SEGMENT).distinct().withColumn("__has_ticket", F.lit(True)))
-    flagged = rows.join(growing(conflicting_keys(rows, SEGMENT)), SEGMENT, "left").join(segs, SEGMENT, "left")
+    # The join has already brought the rows of one segment together; the conflict check reuses that.
+    flagged = with_conflicts(with_copies(passes).join(segs, SEGMENT, "left"), SEGMENT)
     checks = {
         "no_ticket": F.col("__has_ticket").isNull(),
         "null_boarding_no": F.col("boarding_no").isNull(),

@@ -32,3 +32,19 @@ def test_validation_fails_when_no_row_passes(spark, scratch):
     folder = write_sources(spark, scratch, airports=AIRPORTS, aircrafts=AIRCRAFTS, flights=flights)
     with pytest.raises(Exception, match="no schedule row passed"):
         jobs.validate_flights(spark, folder)
+
+
+def test_rows_conflict_only_within_a_complete_key(spark):
+    rows = [(1, 7, "a"), (1, 7, "b"), (1, 8, "a"), (None, 7, "a"), (None, 7, "b")]
+    flagged = quality.with_conflicts(spark.createDataFrame(rows, "flight_id int, ticket_no int, seat string"), ["flight_id", "ticket_no"])
+    assert {(r.flight_id, r.ticket_no, r.seat) for r in flagged.where("__conflict").collect()} == {(1, 7, "a"), (1, 7, "b")}
+    assert flagged.count() == len(rows)
+
+
+def test_validation_reads_and_deduplicates_a_feed_once(spark, sf001):
+    from skymart.sources.tables import Sources
+
+    src = Sources(spark, sf001)
+    flagged, _checks = quality.ticket_checks_frame(src.ticket_flights, src.flights)
+    plan = flagged._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "amount" in line for line in plan.splitlines()) == 1

@@ -48,7 +48,7 @@ def landed(spark, sf001, scratch):
 def incremental(spark, landing, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
     loads.load_dimensions(Sources(spark, landing), wh)
-    return IncrementalPipeline(spark, landing, wh)
+    return IncrementalPipeline(spark, landing, wh, max_files_per_trigger=1)
 
 
 def test_stream_mart_equals_batch_mart(spark, sf001, landed, scratch):
