@@ -135,29 +135,35 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str]]] = {
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
 # Every value has one of these; other texts are passed on unread.
-NEEDS = r"[0-9]{2}|@|[0-9a-fA-F]{32}|\.[0-9]"
-# Only words around these characters are searched with the full pattern.
-MARK, NEAR = re.compile("[0-9@]"), re.compile(r"\S*(?: \S*[0-9]\S*)*")
+NEEDS = r"[0-9][ -]?[0-9]|@|[0-9a-fA-F]{32}|\.[0-9]"
+SHORTEST_ACCOUNT = 15
+
+
+def _account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number that begins a match ends: capital words or numbers after it look like more groups of it."""
+    while not iban(text[start:end]):
+        end = text.rfind(" ", start, end)
+        if end - start < SHORTEST_ACCOUNT:
+            return None
+    return end
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with its personal values replaced, and how many were."""
-    count = 0
-
-    def swap(m: re.Match) -> str:
-        nonlocal count
-        new = KINDS[m.lastgroup][1](m[0], key)
-        count += new != m[0]
-        return new
-
-    parts, done = [], 0
-    while mark := MARK.search(text, done):
-        start = mark.start()
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        end = NEAR.match(text, start).end()
-        parts += [text[done:start], PATTERN.sub(swap, text[start:end])]
-        done = end
+    count, parts, done, at = 0, [], 0, 0
+    while m := PATTERN.search(text, at):
+        start, at = m.span()
+        if m.lastgroup == "account":
+            end = _account_end(text, start, at)
+            if end is None:  # other values may begin after its first group
+                at = start + len(m[0].partition(" ")[0])
+                continue
+            at = end
+        old = text[start:at]
+        new = KINDS[m.lastgroup][1](old, key)
+        count += new != old
+        parts += [text[done:start], new]
+        done = at
     return "".join(parts) + text[done:], count
 
 

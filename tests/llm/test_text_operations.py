@@ -116,6 +116,21 @@ def test_pseudonyms_keep_format_and_links():
     assert len({tuple(pseudonyms.feistel([a, b], [7, 5], key, "t")) for a in range(7) for b in range(5)}) == 35
 
 
+def test_spaced_account_numbers_are_found_whole(spark):
+    # Public example numbers; the words around them are made up.
+    accounts = ["GB29 NWBK 6016 1331 9268 19", "NL91 ABNA 0417 1643 00", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"]
+    for account in accounts:
+        for text in ("{}", "pay {} now", "NO12 {} EUR", "{} PAID FROM BANK", "{} 4111 1111 1111 1111"):
+            new, count = pseudonyms.pseudonymise(text.format(account), b"k")
+            before, after = text.split("{}")
+            found = new[len(before) : len(before) + len(account)]
+            assert count == 1 + ("4111" in after) and found != account and pseudonyms.iban(found) and found[:2] == account[:2]
+            assert new.startswith(before) and ("4111" in after or new.endswith(after))
+    assert pseudonyms.pseudonymise("MP40 GUNS WERE 4111 1111 1111 1111", b"k")[1] == 1
+    rows = spark.createDataFrame([("4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1",), ("a 1 b",)], "text string")
+    assert [r.n_replaced for r in pseudonyms.with_pseudonyms(rows, "k").collect()] == [1, 0]
+
+
 def test_main_text_and_tokens():
     page = """<body><nav><a href=x>Menu</a></nav><div class="comments"><p>No!</p></div><article><h1>Title</h1><p>One &amp; <b>two</b>
       <p>three<script>var a="</p>"</script></article><footer>c</footer>"""
