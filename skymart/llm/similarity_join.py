@@ -102,7 +102,7 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int = SIMIL
     rare, common = shingles[~known], shingles[known]
     keys = [rare[: spare + 1 + extra]]
     if len(rare) <= spare:
-        if size > PAIRED_SIZE * percent // 100 or size < 5:
+        if size > PAIRED_SIZE * percent // 100 or size <= 5:  # sets of 4 have no pair to share, and sets of 5 can be similar to them
             keys.append(common[: spare + 1 - len(rare)])
         if 5 <= size <= PAIRED_SIZE:
             head = common[: spare + 2 - len(rare)]

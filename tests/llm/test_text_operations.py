@@ -69,6 +69,17 @@ def test_near_duplicates_match_all_pairs(docs):
     assert sorted(map(str, got)) == sorted(map(str, want))
 
 
+def test_short_texts_of_frequent_shingles_meet(spark):
+    rng = random.Random(3)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(30))
+    line = "all rights reserved by the owners of this page"
+    short = [(1, line.rpartition(" ")[0]), (2, line), (3, line.partition(" ")[2])]
+    rows = short + [(i, f"{prose()} {line} {prose()}") for i in range(10, 40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in similarity_join.near_duplicates(table).collect()}
+    assert got == {i: 1 if i < 4 else i for i, _ in rows}
+
+
 def test_repeated_passages_match_a_plain_search(docs):
     rows = docs.collect()
     order = lambda r: 2**63 if r.doc_id is None else r.doc_id
