@@ -38,13 +38,14 @@ STEM_SIZES = (4, 5, 6, 7, 8, 9)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def stems(word: str) -> list[str]:
-    """The first letters of a word, in several lengths, so that inflected forms share features; short words whole."""
-    found = _WORD.search(word)
-    if not found:
-        return []
-    word = found[0].lower()
-    return [word[:n] for n in STEM_SIZES if len(word) >= n] or [word]
+def stems(piece: str) -> list[str]:
+    """The first letters of each word in a piece of text, in several lengths, so that inflected forms share features; short words whole."""
+    return [s for word in _WORD.findall(piece.lower()) for s in [word[:n] for n in STEM_SIZES if len(word) >= n] or [word]]
+
+
+def _lexicon_stem(entry: str) -> str:
+    """The longest stem of an entry's first word."""
+    return stems(entry.split()[0])[-1]
 
 
 def present(texts: pa.Array, vocabulary: dict[str, int]) -> Iterator[np.ndarray]:
@@ -135,10 +136,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, int], np.ndarra
     chosen = typical_stems(sample)
     vocabulary = {s: i for i, (s, _) in enumerate(chosen)}
     for word in LEXICON:
-        for s in stems(word)[-1:]:
-            vocabulary.setdefault(s, len(vocabulary))
+        vocabulary.setdefault(_lexicon_stem(word), len(vocabulary))
     voters = [i for i, (_, votes) in enumerate(chosen) if votes][:VOTERS]
-    voters = sorted({*voters, *(vocabulary[s] for w in LEXICON for s in stems(w)[-1:])})
+    voters = sorted({*voters, *(vocabulary[_lexicon_stem(w)] for w in LEXICON)})
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

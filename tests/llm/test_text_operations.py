@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -160,6 +161,12 @@ def test_toxic_words_are_learned_on_held_out_texts(spark):
     assert scored.where("(toxicity >= 0.3) = (toxic = 1)").count() >= 0.95 * scored.count()
 
 
+def test_words_joined_by_marks_are_all_scored():
+    # Made-up insults.
+    texts = pa.array(["espèce d'imbécile", "you/idiot", "you.are.an.IDIOT", "12idiots", "fine", None])
+    assert [f.tolist() for f in toxicity.present(texts, {"imbécile": 0, "idiot": 1})] == [[0], [1], [1], [1], [], []]
+
+
 def test_mixture_meets_its_weights(spark):
     rows = [(i, "w " * 20, "en", "big" if i % 10 else "small", 40) for i in range(4000)]
     mixed = mixture.mix_sources(spark.createDataFrame(rows, DOCS), max_passes=3.0).groupBy("source").count().collect()
