@@ -5,8 +5,10 @@ the text lies in links.  An article's blocks are dense, so the element with the
 largest sum of its children's densities is the article.  The least density on
 the way from the body to it tells which other elements are dense enough to
 hold more of the article.  If the page marks its article as such, all of that
-element is taken, and nothing else.  Elements that are menus, notices, adverts, comments
-or the like by tag or class never count.
+element is taken, and nothing else.  Elements that are menus, forms or the like
+by tag, or discussions by class, never count.  Other elements with a class such as
+"sidebar" count only if they hold the article or most of the page's text:
+"has-sidebar" may be the name of what is around it.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +43,8 @@ NOISE = re.compile(
     r"footer|sidebar|widget|related|recommend\w*|share|sharing|social|comments?|disqus|respond|newsletter|subscribe|signup|login|pagination|pager)(?:$|[\s_-])",
     re.I,
 )
+# Discussions can be longer than the article that they are about.
+DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?:[_-](?:area|list|section|thread|wrapper|container|body))?(?:$|\s)", re.I)
 # An opening tag in the first set ends an open element of the second.
 CLOSES = {
     **dict.fromkeys(
@@ -62,6 +67,7 @@ class _Page(HTMLParser):
         self.open: list[tuple[str, int, bool]] = [("html", 0, False)]  # tag, element, skipped
         self.pieces: list[tuple[int, str | None]] = []
         self.links = 0
+        self.named: list[int] = []  # elements that are no part of an article by their class or id
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -78,22 +84,29 @@ class _Page(HTMLParser):
                 if self.open[at][0] in STOPS:
                     break
         _, parent, skipped = self.open[-1]
+        named = False
         if not skipped:
             skipped = tag in SKIPPED or tag in SKIPPED_OUTSIDE and not any(t in ("article", "main") for t, _, _ in self.open)
             for name, value in attrs:
-                skipped = skipped or bool(value and (name in ("class", "id") and NOISE.search(value) or name == "role" and value.lower() in ROLES))
+                if value and name in ("class", "id"):
+                    named = named or bool(NOISE.search(value))
+                    skipped = skipped or bool(DISCUSSION.search(value))
+                skipped = skipped or bool(value and name == "role" and value.lower() in ROLES)
                 skipped = skipped or name == "hidden" or name == "aria-hidden" and value == "true"
         self.links += tag == "a"
-        if tag in INLINE:
+        if tag in INLINE and (skipped or not named):
             self.link_tags[parent] += tag == "a" and not skipped
             self.open.append((tag, parent, skipped))
             return
         if not skipped:
-            self.pieces.append((parent, None))
+            if named:
+                self.named.append(len(self.parents))
+            if tag not in INLINE:
+                self.pieces.append((len(self.parents), None))
             self.parents.append(parent)
             self.last.append(0)
             self.names.append(tag)
-            for counts, first in ((self.chars, 0), (self.tags, 1), (self.link_chars, 0), (self.link_tags, 0)):
+            for counts, first in ((self.chars, 0), (self.tags, 1), (self.link_chars, 0), (self.link_tags, int(tag == "a"))):
                 counts.append(first)
             parent = len(self.parents) - 1
         self.open.append((tag, parent, skipped))
@@ -127,6 +140,29 @@ class _Page(HTMLParser):
             self.link_chars[element] += n
 
 
+def _drop_named(page: _Page) -> None:
+    """Take out the elements named as no part of an article, but for those that hold it or most of its unlinked text."""
+    text, last = [c - n for c, n in zip(page.chars, page.link_chars)], list(range(len(page.parents)))
+    for i in range(len(text) - 1, 0, -1):
+        p = page.parents[i]
+        text[p] += text[i]
+        last[p] = max(last[p], last[i])
+    # Lists of comments or related pages can be made of articles, too; the page's own is the longest.
+    articles = [i for i, name in enumerate(page.names) if name == "article" and text[i]]
+    held = [i for i, name in enumerate(page.names) if name == "main" and text[i]] + sorted(articles, key=lambda i: -text[i])[:1]
+    around = held[-1] if held else 0  # a page that marks no article is searched as a whole
+    gone = [False] * len(text)
+    for i in page.named:
+        most = around <= i <= last[around] and 2 * text[i] > text[around]
+        if not gone[i] and not most and not any(i <= h <= last[i] for h in held):
+            gone[i : last[i] + 1] = [True] * (last[i] + 1 - i)
+    new = [n - 1 for n in accumulate(not g for g in gone)]
+    page.parents = [new[p] if p >= 0 else p for p in page.parents]
+    for values in (page.parents, page.names, page.chars, page.tags, page.link_chars, page.link_tags):
+        values[:] = [v for v, g in zip(values, gone) if not g]
+    page.pieces = [(new[i], piece) for i, piece in page.pieces if not gone[i]]
+
+
 def _densities(page: _Page) -> list[float]:
     """Composite text density of every element; also turns the page's counts into those of whole subtrees."""
     counts = (page.chars, page.tags, page.link_chars, page.link_tags)
@@ -150,6 +186,8 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    if page.named:
+        _drop_named(page)
     density = _densities(page)
     sums = [0.0] * len(density)
     for i in range(1, len(density)):

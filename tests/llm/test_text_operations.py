@@ -149,6 +149,17 @@ def test_main_text_and_tokens():
     assert main_text.main_text(page) == "Title\nOne & two\nthree" and main_text.main_text("") == ""
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    text = "A sentence of the article, with some more words in it. " * 5
+    side = '<div class="sidebar"><p>Other things</p></div><div id="comments"><p>' + "I disagree with all of this. " * 40 + "</p></div>"
+    for name in ("container has-sidebar", "page-header-fixed", "social-share related"):
+        for inner in (f"<article><p>{text}</p></article>", f"<div><p>{text}</p></div>", f"<main><p>{text}</p></main>"):
+            page = f'<body><div class="{name}">{inner}{side}</div><p>Imprint</p></body>'
+            assert main_text.main_text(page).split("\n")[0] == text.strip()
+            assert "Other" not in main_text.main_text(page) and "disagree" not in main_text.main_text(page)
+    assert main_text.main_text('<div class="ad">Much longer than the article</div><article><p>Short</p></article>') == "Short"
+
+
 def test_toxic_words_are_learned_on_held_out_texts(spark):
     rng = random.Random(1)
     rows = []
