@@ -23,8 +23,8 @@ MAX_PASSES = 4.0
 
 
 def n_tokens(text: Column) -> Column:
-    """Tokens of a text, as its blank-separated words; 0 for null."""
-    return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + F.when(F.length(text) > 0, 1).otherwise(0), F.lit(0))
+    """Tokens of a text, as its words between white space of any kind; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
 def _weights(tokens: list[int], power: float) -> list[float]:

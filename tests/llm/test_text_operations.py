@@ -187,6 +187,11 @@ def test_mixture_meets_its_weights(spark):
     assert weights[1] * 84_000 / 8_400 <= 3.001
 
 
+def test_words_of_lists_and_tables_count(spark):
+    rows = spark.createDataFrame([("a\nb\tc  d\r\n",), ("one two",), (" \n",), ("",), (None,)], "text string")
+    assert [r[0] for r in rows.select(mixture.n_tokens(rows.text)).collect()] == [4, 2, 0, 0, 0]
+
+
 def test_stages_keep_columns_and_take_empty_tables(spark, docs, scratch):
     spark.createDataFrame([(3, 0), (6, 1)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, "not in any text")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
