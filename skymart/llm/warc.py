@@ -16,10 +16,10 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skymart.llm.shared_files import open_folder
 from skymart.llm.stored import broadcast_if_small, store
 from skymart.llm.words import portions
 from skymart.session import new_workspace
@@ -96,10 +96,6 @@ def parse(data: bytes) -> dict:
     }
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-
-
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` (page_id, url, html) to archives in ``folder`` and return their names (path, records).
 
@@ -119,7 +115,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
+        system, root = open_folder(folder)
         system.create_dir(root, recursive=True)
         out, path, count = None, "", 0
         done = lambda: pa.RecordBatch.from_pydict({"path": [path], "records": pa.array([count], pa.int64())})
@@ -146,7 +142,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """The records (see ``RECORD``) of the archives named in ``archives``; each is read from start to end by one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = _open(folder)
+        system, _ = open_folder(folder)
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
         for batch in batches:

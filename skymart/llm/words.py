@@ -36,16 +36,34 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     With ``lower``, A-Z count as a-z.  The second array has one more entry
     than there are texts.
     """
-    texts = pc.ascii_trim_whitespace(texts.cast(pa.large_string()).fill_null(""))
-    if lower:
-        texts = pc.ascii_lower(texts)
+    texts = texts.cast(pa.large_string()).fill_null("")
+    words, starts = _split(pc.ascii_lower(texts) if lower else texts)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
+    return (hashes[words.indices.to_numpy()] if len(words) else hashes), starts
+
+
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and where each text begins among them."""
+    texts = pc.ascii_trim_whitespace(texts)
     lists = pc.ascii_split_whitespace(texts)
     counts = np.where(pc.equal(texts, "").to_numpy(zero_copy_only=False), 0, pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     words = lists.flatten()
     words = words.filter(pc.not_equal(words, "")).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
-    starts = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-    return (hashes[words.indices.to_numpy()] if len(words) else hashes), starts
+    return words, np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+
+
+def term_bytes(digits: bool) -> bytes:
+    """What each byte of a text becomes before its terms are read: A-Z turn to a-z, ASCII characters that no term has to blanks."""
+    keep = b"abcdefghijklmnopqrstuvwxyz" + (b"0123456789" if digits else b"")
+    return bytes(b if b > 127 or b in keep else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
+
+
+def terms(texts: pa.Array, table: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The terms of all texts by ``table`` (see ``term_bytes``), and where each text begins among them; null has none."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = memoryview(texts.buffers()[2] or b"")[edges[0] : edges[-1]].tobytes().translate(table)
+    return _split(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(edges - edges[0]), pa.py_buffer(data)))
 
 
 def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
