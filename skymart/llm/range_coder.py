@@ -96,20 +96,19 @@ class _Mixture:
         self.before, self.last = self.last, slot
 
 
-def first_slots(ids: np.ndarray) -> np.ndarray:
-    """Per row of ``ids`` the slot of each id: how many different ids came before its first appearance."""
+def first_slots(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of ``ids`` the slot of each id, how many different ids came before its first appearance; and where ids appear first."""
     order = ids.argsort(axis=1, kind="stable")
     ranked = np.take_along_axis(ids, order, 1)
     new = np.ones(ids.shape, bool)
     new[:, 1:] = ranked[:, 1:] != ranked[:, :-1]
     fresh = np.zeros(ids.shape, bool)
     np.put_along_axis(fresh, order, new, 1)
-    slot = fresh.cumsum(axis=1, dtype=np.int64) - 1
-    heads = order[new]  # the first place of every id, row by row
-    rows = np.repeat(np.arange(len(ids)), new.sum(axis=1))
-    out = np.empty(ids.shape, np.int64)
-    np.put_along_axis(out, order, slot[rows, heads][new.reshape(-1).cumsum() - 1].reshape(ids.shape), 1)
-    return out
+    slot = fresh.cumsum(axis=1, dtype=np.uint16) - np.uint16(1)
+    heads = np.take_along_axis(slot, order, 1)[new]  # each id's slot, row by row in order of ids
+    out = np.empty(ids.shape, np.uint16)
+    np.put_along_axis(out, order, np.repeat(heads, np.diff(np.append(np.flatnonzero(new), new.size))).reshape(ids.shape), 1)
+    return out, fresh
 
 
 def encode(slots: np.ndarray) -> list[bytes]:
@@ -117,8 +116,8 @@ def encode(slots: np.ndarray) -> list[bytes]:
     lanes, steps = slots.shape
     model, words, size = _Mixture(lanes), np.zeros((lanes, steps + 3), np.uint32), np.zeros(lanes, np.int64)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ALL)
-    offsets = slots - LOWEST[CLASS[slots]]
-    for t, slot in enumerate(np.ascontiguousarray(slots.T)):
+    for t, row in enumerate(np.ascontiguousarray(slots.T)):
+        slot = row.astype(np.int64)
         if t:  # the first id always takes slot 0
             model.predict(t)
             start, share, width = model.interval(slot)
@@ -127,7 +126,8 @@ def encode(slots: np.ndarray) -> list[bytes]:
             span *= share.astype(np.uint64)
             several = np.flatnonzero(width > 1)
             span[several] //= width[several].astype(np.uint64)
-            step[several] += span[several] * offsets[several, t].astype(np.uint64)
+            inner = slot[several]
+            step[several] += span[several] * (inner - LOWEST.take(CLASS.take(inner))).astype(np.uint64)
             low += step
             carry = np.flatnonzero(low < step)
             at = size[carry] - 1
@@ -151,8 +151,9 @@ def decode(blocks: list[bytes], steps: int) -> np.ndarray:
     words = np.zeros((lanes, max(map(len, blocks)) // 4 + 1), np.uint64)
     for row, block in zip(words, blocks):
         row[: len(block) // 4] = np.frombuffer(block, "<u4")
-    model, out, size = _Mixture(lanes), np.zeros((steps, lanes), np.int64), np.full(lanes, 2)
+    model, out, size = _Mixture(lanes), np.zeros((steps, lanes), np.uint16), np.full(lanes, 2)
     ahead, span = words[:, 0] << WORD | words[:, 1], np.full(lanes, ALL)
+    slot = np.zeros(lanes, np.int64)
     for t in range(steps):
         if t:
             model.predict(t)
@@ -173,5 +174,5 @@ def decode(blocks: list[bytes], steps: int) -> np.ndarray:
             ahead[full] = ahead[full] << WORD | words[full, np.minimum(size[full], words.shape[1] - 1)]
             size[full] += 1
             span[full] <<= WORD
-        model.learn(out[t], t)
+        model.learn(slot, t)
     return out.T

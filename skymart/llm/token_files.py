@@ -38,7 +38,7 @@ VOCABULARY = "byte_bpe_50k.json"
 END_OF_TEXT = 0
 MARK = 0x31534449
 HEAD = "<5I"
-LANES = 1024  # blocks coded side by side
+LANES = 2048  # blocks coded side by side
 SEGMENT_BYTES = 12 << 20  # of text
 KNOWN_PIECES = 2_000_000
 
@@ -65,7 +65,9 @@ class TextEncoder:
         after = part[1:]
         # Beyond ASCII, white space begins with one of these four bytes.
         cut = (part[:-1] == 32) & (after > 32) & (after != 0xC2) & (after != 0xE1) & (after != 0xE2) & (after != 0xE3)
-        marks = np.unique(np.concatenate([edges, np.flatnonzero(cut)]))
+        marked = np.zeros(len(part) + 1, bool)
+        marked[: len(cut)], marked[edges] = cut, True
+        marks = np.flatnonzero(marked)
         found = pa.LargeStringArray.from_buffers(len(marks) - 1, pa.py_buffer(marks), pa.py_buffer(part))
         return found.dictionary_encode(), np.searchsorted(marks, edges)
 
@@ -77,15 +79,13 @@ class TextEncoder:
             self.known = {}
         new = [w for w in words if w not in self.known]
         self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        ids = [self.known[w] for w in words] + [[END_OF_TEXT]]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        pool, first = np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), np.cumsum(sizes) - sizes
+        ids = [*map(self.known.__getitem__, words), [END_OF_TEXT]]
+        edges = np.cumsum([0, *map(len, ids)])
+        pool = pa.LargeListArray.from_arrays(edges, np.fromiter(chain.from_iterable(ids), np.uint32, edges[-1]))
         order = np.insert(pieces.indices.to_numpy(), starts[1:], len(words))  # an end after each text
-        counts = sizes[order]
-        total = np.cumsum(counts)
-        out = pool[np.repeat(first[order] - (total - counts), counts) + np.arange(total[-1] if len(total) else 0)]
-        ends = starts + np.arange(len(starts))  # each text has one piece more by now
-        return out, np.diff(np.concatenate([[0], total])[ends])
+        ends = starts + np.arange(len(starts))
+        sizes = np.concatenate([[0], np.cumsum(np.diff(edges).take(order))])
+        return pool.take(pa.array(order)).flatten().to_numpy(), np.diff(sizes[ends])
 
 
 def pack(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray) -> bytes:
@@ -97,12 +97,12 @@ def pack(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray) -> bytes:
         steps = min(len(part), BLOCK_IDS)
         lanes = -(-len(part) // steps)
         rows = np.concatenate([part, np.full(lanes * steps - len(part), part[-1])]).astype(kind).reshape(lanes, steps)
-        slots = first_slots(rows)
+        slots, fresh = first_slots(rows)
         for k, code in enumerate(encode(slots)):
             own = part[k * steps : (k + 1) * steps]
-            _, first = np.unique(slots[k, : len(own)], return_index=True)
-            heads.append((len(own), len(first), len(code), zlib.crc32(own.astype("<u4"))))
-            bodies += [rows[k, first].tobytes(), code]
+            names = rows[k, fresh[k]]
+            heads.append((len(own), len(names), len(code), zlib.crc32(own.astype("<u4"))))
+            bodies += [names.tobytes(), code]
     missing = np.packbits(doc_ids.is_null().to_numpy(zero_copy_only=False))
     index = doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes() + missing.tobytes() + counts.astype("<i8").tobytes()
     body = b"".join([index, np.array(heads, "<u4").tobytes(), *bodies])

@@ -27,7 +27,7 @@ def test_blocks_of_any_kind_come_back():
     rng = np.random.default_rng(1)
     text = rng.zipf(1.3, BLOCK_IDS) % 50_000
     rows = np.stack([text, np.zeros(BLOCK_IDS), rng.permutation(50_000)[:BLOCK_IDS], np.arange(BLOCK_IDS) % 3, np.tile(text[:500], 9)[:BLOCK_IDS]])
-    slots = first_slots(rows.astype(np.uint16))
+    slots, _ = first_slots(rows.astype(np.uint16))
     codes = encode(slots)
     assert (decode(codes, BLOCK_IDS) == slots).all()
     assert (decode(codes[2:3], 100) == slots[2:3, :100]).all()  # blocks do not need each other
