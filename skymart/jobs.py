@@ -18,6 +18,7 @@ from skymart.plans.enrich import RAW_FLIGHT_COLUMNS, enrich_flights as enrich_pl
 from skymart.plans.loads import Warehouse
 from skymart.plans.pipeline import Pipeline
 from skymart.plans.statuses import OPERATIONS_COLUMNS, latest_flight_status as latest_plan
+from skymart.plans.stored_mart import CAPACITY
 from skymart.session import new_workspace
 from skymart.operators.joins import bounded_broadcast, growing
 from skymart.sources.dimensions import aircraft_dimension as aircraft_plan, airport_dimension as airport_plan
@@ -239,7 +240,7 @@ def compact_flight_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     wh = _warehouse(spark, "compact_flight_statuses")
     loads.load_statuses(wh, src.flight_statuses, batch_fingerprint(src.flight_statuses))
-    return loads.compact_statuses(wh, "statuses_compact").select(
+    return loads.compact_statuses(wh).select(
         "flight_no", "departure_date", "flight_id", "status", "actual_departure", "updated_at"
     )
 
@@ -509,7 +510,7 @@ def compact_flight_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the mart's deltas, then rewrite them as one merged snapshot."""
     inc = _incremental(spark, source_dir, "compact_flight_metrics")
     inc.flight_metrics()
-    return loads.compact_mart_deltas(inc.wh, "mart_deltas", "mart_compact")
+    return inc.wh.mart.compact()
 
 
 def backfill_aircraft_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -519,7 +520,7 @@ def backfill_aircraft_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     inc.backfill_rollup()
     inc.widen_tickets(with_deltas=True)
     inc.widen_boarding_passes(with_deltas=True)
-    return inc.merged_rollup()
+    return inc.wh.mart.rollup()
 
 
 FEEDS = ("flights", "ticket_flights", "boarding_passes")
@@ -543,20 +544,19 @@ def warehouse_lifecycle(spark: SparkSession, source_dir: str, cut: str = "2016-0
     early = _departing_before(src, cut)
     loads.full_reload(src.replaced(**{name: getattr(src, name).join(early, "flight_id", "left_semi") for name in FEEDS}), wh)
     inc = IncrementalPipeline(spark, source_dir, wh)
-    for name, add in zip(FEEDS, (inc.add_flights, inc.add_tickets, inc.add_passes)):
+    for name in FEEDS:
         feed = getattr(src, name)
-        add(feed.join(early, "flight_id", "left_anti").distinct(), batch_fingerprint(feed))
+        inc.deliver(name, feed.join(early, "flight_id", "left_anti"), batch_fingerprint(feed))
         if name != FEEDS[-1]:
-            inc.compact()
-    return reports.monthly_network(inc.merged_mart())
+            wh.mart.compact()
+    return reports.monthly_network(wh.mart.metrics())
 
 
 def late_flight_corrections(spark: SparkSession, source_dir: str, since: str = "2016-09-01") -> DataFrame:
-    """Load flights departing from ``since`` on after all facts, repair the mart and return the corrections."""
+    """Load flights departing from ``since`` on after all facts and return what their arrival corrects in the mart."""
     src = Sources(spark, source_dir)
     wh = _warehouse(spark, "late_flight_corrections")
     early = _departing_before(src, since)
     loads.full_reload(src.replaced(flights=src.flights.join(early, "flight_id", "left_semi")), wh)
-    inc = IncrementalPipeline(spark, source_dir, wh)
-    inc.add_flights(src.flights.join(early, "flight_id", "left_anti"), batch_fingerprint(src.flights))
-    return inc.correct_late_arrivals().drop("ask")
+    IncrementalPipeline(spark, source_dir, wh).deliver("flights", src.flights.join(early, "flight_id", "left_anti"), batch_fingerprint(src.flights))
+    return mart_plan.flight_metrics(wh.mart.deltas().where(F.col("origin") != CAPACITY)).drop("ask")

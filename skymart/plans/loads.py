@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skymart.plans import mart as mart_plan
 from skymart.plans.enrich import ENRICHED_COLUMNS, enrich_flights
+from skymart.plans.stored_mart import StoredMart, flight_parts
 from skymart.plans.statuses import ingest_statuses, latest_flight_status
 from skymart.plans.wide import WIDE_PASS_COLUMNS, WIDE_TICKET_COLUMNS, widen_boarding_passes, widen_tickets
 from skymart.schemas import (
@@ -25,10 +26,10 @@ from skymart.schemas import (
     BOARDING_PASSES,
     FLIGHT_METRICS,
     FLIGHTS,
-    MART_KEY,
     TICKET_FLIGHTS,
 )
 from skymart.sources.dimensions import Dimension, aircraft_dimension, airport_dimension
+from skymart.sources.published import exists, newest, publish
 from skymart.sources.sinks import append_batch, overwrite_snapshot, read_table, replace_batches
 from skymart.sources.tables import Sources, batch_fingerprint
 
@@ -52,9 +53,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.generation = "first"
-        if self._exists(f"{self.root}/current"):
-            self.generation = spark.read.parquet(f"{self.root}/current").first()["generation"]
+        self.generation = newest(spark, f"{self.root}/published") or "first"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{self.generation}/{name}"
@@ -66,18 +65,17 @@ class Warehouse:
         return fresh
 
     def switch_to(self, other: Warehouse) -> None:
-        current = self.spark.createDataFrame([(other.generation,)], "generation string")
-        overwrite_snapshot(current.coalesce(1), f"{self.root}/current")
+        """From now on readers take the tables of ``other``; until this one step they see the old ones."""
+        publish(self.spark, f"{self.root}/published", other.generation)
         self.generation = other.generation
 
     def exists(self, name: str) -> bool:
-        return self._exists(self.path(name))
+        return exists(self.spark, self.path(name))
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+    @property
+    def mart(self) -> StoredMart:
+        """The mart that deliveries keep current."""
+        return StoredMart(self.spark, self.path("mart_versions"))
 
     def read(self, name: str, schema=None) -> DataFrame:
         return read_table(self.spark, self.path(name), schema)
@@ -204,8 +202,9 @@ def load_statuses(wh: Warehouse, statuses: DataFrame, batch_id: str, as_of: dt.d
     return stored_statuses(wh)
 
 
-def stored_statuses(wh: Warehouse) -> DataFrame:
-    return wh.read("statuses").select(
+def stored_statuses(wh: Warehouse, log: DataFrame | None = None) -> DataFrame:
+    """The columns of the status log, or of a part of it."""
+    return (wh.read("statuses") if log is None else log).select(
         "flight_id",
         "flight_no",
         "scheduled_departure",
@@ -243,8 +242,8 @@ def full_reload(sources: Sources, wh: Warehouse, as_of: dt.datetime | None = Non
     """Replace every table from the sources in dependency order and return the mart.
 
     The reload fills a new generation of the warehouse, so no table, delta,
-    snapshot or stream checkpoint of an earlier load survives.  It also writes
-    its mart as the first delta: streams of later deliveries go on from there.
+    snapshot or stream checkpoint of an earlier load survives.  Its mart is also
+    the first snapshot that later deliveries are compared with.
     """
     new = wh.new_generation()
     airports, aircrafts = load_dimensions(sources, new)
@@ -258,64 +257,31 @@ def full_reload(sources: Sources, wh: Warehouse, as_of: dt.datetime | None = Non
         ["flight_id", "ticket_no"],
     )
     append_batch(ingest_statuses(sources.flight_statuses, as_of), new.path("statuses"), "reload")
-    mart = build_mart(new)
+    new.mart.replace(flight_parts(new.read("flights"), new.read("tickets_wide"), new.read("passes_wide")), with_rollup=True)
+    mart = write_mart(new, new.mart.metrics())
     build_rollup(new, mart)
-    append_batch(mart, new.path("mart_deltas/feed=reload"), "reload")
     wh.switch_to(new)
     return mart
 
 
-def _batches(df: DataFrame) -> DataFrame:
-    """The feed (if there are several) and batch of each row of a stored table, as text."""
-    feed = F.col("feed") if "feed" in df.columns else F.lit("")
-    return df.withColumns({"covered_feed": feed.cast("string"), "covered_batch": F.col("batch_id").cast("string")})
-
-
-def record_coverage(wh: Warehouse, name: str, df: DataFrame) -> None:
-    """Note beside the snapshot ``name`` which batches of ``df`` it covers, each with its feed."""
-    overwrite_snapshot(_batches(df).select("covered_feed", "covered_batch").distinct(), wh.path(f"covered/{name}"))
-
-
-def not_covered(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
-    """The rows of ``df`` from batches that the snapshot ``name`` does not cover."""
-    keys = ["covered_feed", "covered_batch"]
-    return _batches(df).join(wh.read(f"covered/{name}"), keys, "left_anti").drop(*keys)
-
-
-def compact_statuses(wh: Warehouse, snapshot: str) -> DataFrame:
+def compact_statuses(wh: Warehouse) -> DataFrame:
     """Write the status log's merged state (newest version per number and date) as a new snapshot.
 
-    The batches it covers are noted beside it; readers merge it with batches
-    that arrived later.
-    """
-    record_coverage(wh, snapshot, wh.read("statuses"))
-    overwrite_snapshot(latest_flight_status(stored_statuses(wh)), wh.path(snapshot))
-    return wh.read(snapshot)
-
-
-def compact_mart_deltas(wh: Warehouse, deltas_name: str, snapshot: str) -> DataFrame:
-    """Merge accumulated mart deltas into one row per key in a new snapshot.
-
-    The feeds and batches it includes are noted beside it, so a reader adds
-    only the deltas of later batches.
+    The batches it covers are noted in its folder; both are published in one step.
     """
-    deltas = wh.read(deltas_name)
-    record_coverage(wh, snapshot, deltas)
-    merged = mart_plan.flight_metrics(deltas.select(*FLIGHT_METRICS.fieldNames()))
-    overwrite_snapshot(merged, wh.path(snapshot), sort_by=MART_KEY)
-    return wh.read(snapshot).select(*FLIGHT_METRICS.fieldNames())
-
-
-def read_mart_after_compaction(wh: Warehouse, deltas_name: str, snapshot: str) -> DataFrame:
-    """The merged mart from a compacted snapshot plus only the deltas of later batches."""
-    later = not_covered(wh, snapshot, wh.read(deltas_name)).select(*FLIGHT_METRICS.fieldNames())
-    return mart_plan.flight_metrics(wh.read(snapshot).select(*FLIGHT_METRICS.fieldNames()).unionByName(later))
-
-
-def read_statuses_after_compaction(wh: Warehouse, snapshot: str) -> DataFrame:
-    """Newest status per number and date from a compacted snapshot plus later log batches."""
-    later = not_covered(wh, snapshot, wh.read("statuses"))
-    cols = ["flight_no", "departure_date", "flight_id", "scheduled_departure", "status", "actual_departure", "actual_arrival", "updated_at"]
-    snap = wh.read(snapshot).select(*cols)
-    later = later.select(*[F.col(c).cast("date").alias(c) if c == "departure_date" else F.col(c) for c in cols])
-    return latest_flight_status(snap.unionByName(later))
+    version = uuid.uuid4().hex[:12]
+    folder = f"status_versions/{version}"
+    overwrite_snapshot(wh.read("statuses").select(F.col("batch_id").cast("string")).distinct(), wh.path(f"{folder}/covered"))
+    overwrite_snapshot(latest_flight_status(stored_statuses(wh)), wh.path(f"{folder}/statuses"))
+    publish(wh.spark, wh.path("status_versions/published"), version)
+    return wh.read(f"{folder}/statuses")
+
+
+def merged_statuses(wh: Warehouse) -> DataFrame:
+    """Newest status per number and date: the last snapshot, if there is one, and the log's batches since."""
+    version = newest(wh.spark, wh.path("status_versions/published"))
+    if version is None:
+        return latest_flight_status(stored_statuses(wh))
+    covered = wh.read(f"status_versions/{version}/covered")
+    later = stored_statuses(wh, wh.read("statuses").withColumn("batch_id", F.col("batch_id").cast("string")).join(covered, "batch_id", "left_anti"))
+    return latest_flight_status(wh.read(f"status_versions/{version}/statuses").unionByName(later))

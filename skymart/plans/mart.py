@@ -8,6 +8,8 @@ joined with each other: the mart is a union of deltas summed per key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,10 @@ def _zero_money() -> Column:
     return F.lit(0).cast(MART_MONEY)
 
 
-def capacity_deltas(enriched: DataFrame) -> DataFrame:
-    """One unsummed delta per enriched flight carrying only its seat-kilometres."""
+def capacity_deltas(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One unsummed delta per enriched flight carrying only its seat-kilometres; ``keep`` names further columns to pass on."""
     return enriched.select(
+        *keep,
         *mart_key(),
         F.col("ask").cast("double").alias("ask"),
         _zero_money().alias("revenue"),
@@ -41,9 +44,10 @@ def capacity_deltas(enriched: DataFrame) -> DataFrame:
     )
 
 
-def ticket_deltas(wide_tickets: DataFrame) -> DataFrame:
+def ticket_deltas(wide_tickets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One unsummed revenue delta per wide ticket row (a null amount adds nothing)."""
     return wide_tickets.select(
+        *keep,
         *mart_key(),
         F.lit(0.0).alias("ask"),
         F.col("amount").cast(MART_MONEY).alias("revenue"),
@@ -52,9 +56,10 @@ def ticket_deltas(wide_tickets: DataFrame) -> DataFrame:
     )
 
 
-def pass_deltas(wide_passes: DataFrame) -> DataFrame:
+def pass_deltas(wide_passes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One unsummed traffic delta per wide pass: boarded if it has a boarding number."""
     return wide_passes.select(
+        *keep,
         *mart_key(),
         F.lit(0.0).alias("ask"),
         _zero_money().alias("revenue"),

@@ -11,7 +11,6 @@ from skymart.plans.loads import Warehouse
 from skymart.plans.statuses import STATUS_COLUMNS, flight_operations
 from skymart.schemas import FLIGHT_STATUSES
 from skymart.sources.dimensions import Dimension
-from skymart.streaming.incremental import IncrementalPipeline
 
 
 class StoredTables:
@@ -27,9 +26,9 @@ class StoredTables:
 
     @cached_property
     def mart(self) -> DataFrame:
-        """The merged mart: the last compaction, later deltas and corrections; the built mart if there are no deltas."""
-        if self.wh.exists("mart_deltas"):
-            return IncrementalPipeline(self.spark, "", self.wh).merged_mart()
+        """The mart that deliveries keep current; the one built last if there have been none."""
+        if self.wh.mart.exists():
+            return self.wh.mart.metrics()
         return loads.read_mart(self.wh)
 
     @cached_property

@@ -67,11 +67,11 @@ def test_compacting_statuses_twice_or_after_more_batches(spark, sf001, scratch):
     early = statuses.where(F.col("updated_at") < F.lit("2016-03-01").cast("timestamp_ntz"))
     late = statuses.subtract(early)
     loads.load_statuses(wh, early, "b1")
-    loads.compact_statuses(wh, "compact_1")
+    loads.compact_statuses(wh)
     loads.load_statuses(wh, late, "b2")
-    again = rows(loads.compact_statuses(wh, "compact_2"))
+    again = rows(loads.compact_statuses(wh))
     assert not mismatches(again, rows(latest_flight_status(statuses)), ordered=False)
-    assert {r.covered_batch for r in wh.read("covered/compact_2").collect()} == {"b1", "b2"}
+    assert not mismatches(rows(loads.merged_statuses(wh)), again, ordered=False)
 
 
 def test_colocated_layout_joins_without_shuffle(spark, sf001):
@@ -98,18 +98,20 @@ def test_sample_load_keeps_twenty_smallest_ids(spark, sf001):
     assert ids == expected
 
 
-def test_reading_a_compacted_mart_adds_only_later_deltas(spark, sf001, scratch):
-    from skymart.plans.mart import mart_deltas
-    from skymart.sources.sinks import append_batch
+def test_a_reload_that_stops_leaves_the_old_tables(spark, sf001, scratch, monkeypatch):
+    src, wh = Sources(spark, sf001), Warehouse(spark, os.path.join(scratch, "wh"))
+    first = rows(loads.full_reload(src.replaced(flights=src.flights.where("flight_id % 2 = 0")), wh))
 
-    p = Pipeline(spark, sf001)
-    wh = Warehouse(spark, os.path.join(scratch, "wh"))
-    deltas = mart_deltas(p.enriched, p.wide_tickets, p.wide_passes)
-    append_batch(deltas.where(F.col("departure_date") < F.lit("2016-01-01").cast("date")), wh.path("deltas"), "b1")
-    loads.compact_mart_deltas(wh, "deltas", "snap")
-    append_batch(deltas.where(F.col("departure_date") >= F.lit("2016-01-01").cast("date")), wh.path("deltas"), "b2")
-    merged = rows(loads.read_mart_after_compaction(wh, "deltas", "snap"))
-    assert not mismatches(merged, rows(p.mart), ordered=False)
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    for step in ("build_rollup", "publish"):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(loads, step, stop)
+            loads.full_reload(src, wh)
+        assert not mismatches(rows(loads.read_mart(Warehouse(spark, wh.root))), first, ordered=False)
+    loads.full_reload(src, wh)
+    assert not mismatches(rows(loads.read_mart(Warehouse(spark, wh.root))), rows(Pipeline(spark, sf001).mart), ordered=False)
 
 
 def test_reading_compacted_statuses_adds_only_later_batches(spark, sf001, scratch):
@@ -117,9 +119,9 @@ def test_reading_compacted_statuses_adds_only_later_batches(spark, sf001, scratc
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     early = src.flight_statuses.where(F.col("updated_at") < F.lit("2016-03-01").cast("timestamp_ntz"))
     loads.load_statuses(wh, early, "b1")
-    loads.compact_statuses(wh, "snap")
+    loads.compact_statuses(wh)
     loads.load_statuses(wh, src.flight_statuses.subtract(early), "b2")
-    merged = rows(loads.read_statuses_after_compaction(wh, "snap"))
+    merged = rows(loads.merged_statuses(wh))
     assert not mismatches(merged, rows(latest_flight_status(src.flight_statuses)), ordered=False)
 
 

@@ -23,8 +23,8 @@ def test_reports_read_a_reloaded_and_extended_warehouse(spark, sf001, scratch):
     feeds = ("flights", "ticket_flights", "boarding_passes")
     loads.full_reload(src.replaced(**{name: getattr(src, name).where("flight_id % 2 = 0") for name in feeds}), wh)
     inc = IncrementalPipeline(spark, sf001, wh)
-    for name, add in zip(feeds, (inc.add_flights, inc.add_tickets, inc.add_passes)):
-        add(getattr(src, name).where("flight_id % 2 != 0").distinct(), "later")
+    for name in feeds:
+        inc.deliver(name, getattr(src, name).where("flight_id % 2 != 0"), "later")
     same(spark, sf001, root)
 
 

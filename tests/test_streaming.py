@@ -56,7 +56,7 @@ def test_stream_mart_equals_batch_mart(spark, sf001, landed, scratch):
     inc = incremental(spark, landed, scratch)
     streamed = rows(inc.flight_metrics())
     assert not mismatches(streamed, batch, ordered=False)
-    deltas = inc.wh.read("mart_deltas")
+    deltas = inc.wh.mart.deltas()
     assert deltas.select("feed", "batch_id").distinct().count() == 9  # three files per feed, one batch each
 
 
@@ -103,7 +103,7 @@ def test_backfilled_rollup_tracks_deltas(spark, sf001, landed, scratch):
     from skymart.plans.mart import aircraft_daily_rollup
 
     expected = rows(aircraft_daily_rollup(Pipeline(spark, sf001).mart))
-    assert not mismatches(rows(inc.merged_rollup()), expected, ordered=False)
+    assert not mismatches(rows(inc.wh.mart.rollup()), expected, ordered=False)
 
 
 def _deliver(spark, source, folder, keep):
@@ -133,11 +133,11 @@ def test_reload_then_stream_equals_a_full_build(spark, sf001, scratch):
     loads.full_reload(Sources(spark, half[0]), wh)
     inc = IncrementalPipeline(spark, half[1], wh)
     inc.enrich_flights(with_deltas=True)
-    loads.compact_mart_deltas(wh, "mart_deltas", "mart_compact")  # between flights and tickets
+    wh.mart.compact()  # between flights and tickets
     inc.widen_tickets(with_deltas=True)
     inc.widen_boarding_passes(with_deltas=True)
     measures = [F.sum(c) for c in ("ask", "revenue", "boarded_count", "rpk")]
-    got, want = inc.merged_mart().agg(*measures).first(), Pipeline(spark, sf001).mart.agg(*measures).first()
+    got, want = inc.wh.mart.metrics().agg(*measures).first(), Pipeline(spark, sf001).mart.agg(*measures).first()
     assert [float(x) for x in got] == pytest.approx([float(x) for x in want])
 
 
@@ -150,22 +150,94 @@ def test_a_replayed_batch_replaces_all_months(spark, scratch):
     assert [r.departure_month for r in spark.read.parquet(f"{scratch}/t").collect()] == [201605]
 
 
-def test_rollup_survives_replay_and_second_backfill(spark, sf001, landed, scratch):
-    from skymart.plans.loads import Warehouse, load_dimensions
-    from skymart.schemas import FLIGHT_METRICS
-    from skymart.sources.tables import Sources
+FEED_NAMES = ("flights", "ticket_flights", "boarding_passes")
 
-    wh = Warehouse(spark, f"{scratch}/wh")
-    load_dimensions(Sources(spark, sf001), wh)
-    inc = IncrementalPipeline(spark, landed, wh)
-    inc.enrich_flights(with_deltas=True)
-    inc.backfill_rollup()
-    before = sorted(map(str, inc.merged_rollup().collect()))
-    first = wh.read("mart_deltas").where("feed = 'flights' AND batch_id = 0").select(*FLIGHT_METRICS.fieldNames()).checkpoint()
-    inc._append_deltas(first, "flights", 0)
-    assert sorted(map(str, inc.merged_rollup().collect())) == before
-    inc.backfill_rollup()
-    assert sorted(map(str, inc.merged_rollup().collect())) == before
+
+def totals(mart):
+    """Sums of the measures, and the revenue left on the placeholder date."""
+    placeholder = F.sum(F.when(F.col("departure_date") < "1971-01-01", F.col("revenue")))
+    return [float(x or 0) for x in mart.agg(*[F.sum(c) for c in ("ask", "revenue", "boarded_count", "rpk")], placeholder).first()]
+
+
+def test_rollup_survives_replay_and_second_backfill(spark, sf001, scratch):
+    from skymart.plans.mart import aircraft_daily_rollup
+
+    src, wh = Sources(spark, sf001), Warehouse(spark, f"{scratch}/wh")
+    loads.load_dimensions(src, wh)
+    inc = IncrementalPipeline(spark, sf001, wh)
+    for name in ("flights", "ticket_flights", "ticket_flights"):
+        inc.deliver(name, getattr(src, name), "first")
+        inc.backfill_rollup()
+    inc.deliver("boarding_passes", src.boarding_passes, "first")
+    inc.deliver("flights", src.flights, "first")
+    assert not mismatches(rows(wh.mart.rollup()), rows(aircraft_daily_rollup(Pipeline(spark, sf001).mart)), ordered=False)
+
+
+def test_a_delivery_sent_again_counts_once(spark, sf001, scratch):
+    src, wh = Sources(spark, sf001), Warehouse(spark, f"{scratch}/wh")
+    loads.full_reload(src, wh)
+    want = totals(Pipeline(spark, sf001).mart)
+    inc = IncrementalPipeline(spark, sf001, wh)
+    inc.deliver("ticket_flights", src.ticket_flights, "the same rows in another file")
+    assert totals(wh.mart.metrics()) == pytest.approx(want)
+    inc.flight_metrics()  # a stream over the folder that was just reloaded
+    assert totals(wh.mart.metrics()) == pytest.approx(want)
+    for name in FEED_NAMES:
+        stored = wh.read({"flights": "flights", "ticket_flights": "tickets_wide", "boarding_passes": "passes_wide"}[name])
+        assert stored.count() == getattr(src, name).distinct().count()
+
+
+def test_a_replay_after_a_compaction_keeps_late_flights_in_place(spark, sf001, scratch):
+    src, wh = Sources(spark, sf001), Warehouse(spark, f"{scratch}/wh")
+    loads.load_dimensions(src, wh)
+    inc = IncrementalPipeline(spark, sf001, wh)
+    inc.deliver("boarding_passes", src.boarding_passes, 0)
+    inc.deliver("ticket_flights", src.ticket_flights, 0)
+    wh.mart.compact()
+    inc.deliver("flights", src.flights, 0)
+    want = rows(Pipeline(spark, sf001).mart)
+    assert not mismatches(rows(wh.mart.metrics()), want, ordered=False)
+    inc.deliver("ticket_flights", src.ticket_flights, 0)
+    assert not mismatches(rows(wh.mart.metrics()), want, ordered=False)
+
+
+def test_a_corrected_delivery_replaces_the_faulty_one(spark, sf001, scratch):
+    src, wh = Sources(spark, sf001), Warehouse(spark, f"{scratch}/wh")
+    loads.full_reload(src.replaced(ticket_flights=src.ticket_flights.where("flight_id % 3 = 0")), wh)
+    inc = IncrementalPipeline(spark, sf001, wh)
+    tickets = src.ticket_flights.where("flight_id % 3 != 0")
+    shared = tickets.where("flight_id % 3 = 1").limit(50).checkpoint()  # rows that two deliveries hold
+    inc.deliver("ticket_flights", tickets.withColumn("amount", -F.col("amount")).unionByName(shared), "july")
+    inc.deliver("ticket_flights", shared, "other")
+    wh.mart.compact()
+    inc.deliver("ticket_flights", tickets.subtract(shared), "july")
+    assert not mismatches(rows(wh.mart.metrics()), rows(Pipeline(spark, sf001).mart), ordered=False)
+    assert wh.read("tickets_wide").count() == src.ticket_flights.distinct().count()
+
+
+def test_a_run_stopped_at_any_step_starts_over(spark, sf001, scratch, monkeypatch):
+    from skymart.streaming import incremental
+
+    src, wh = Sources(spark, sf001), Warehouse(spark, f"{scratch}/wh")
+    loads.full_reload(src, wh)
+    want, inc = totals(wh.mart.metrics()), IncrementalPipeline(spark, sf001, wh)
+    faulty = src.ticket_flights.where("flight_id % 2 = 0").withColumn("flight_no", F.lit("made up"))
+    inc.deliver("ticket_flights", faulty, "d")
+    wh.mart.compact()
+    real = incremental.append_batch
+
+    def stops(df, path, *args, **kwargs):
+        if path.endswith(stops.at):
+            raise RuntimeError("stopped")
+        real(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "append_batch", stops)
+    for stops.at in ("tickets_wide", "raw/ticket_flights"):
+        with pytest.raises(RuntimeError):
+            inc.deliver("ticket_flights", src.ticket_flights.limit(0), "d")
+    stops.at = "never"
+    inc.deliver("ticket_flights", src.ticket_flights.limit(0), "d")  # the faulty delivery is withdrawn
+    assert totals(wh.mart.metrics()) == pytest.approx(want)
 
 
 def test_facts_before_their_flight_end_on_the_flights_keys(spark, sf001, scratch):
@@ -179,11 +251,8 @@ def test_facts_before_their_flight_end_on_the_flights_keys(spark, sf001, scratch
     land(spark, sf001, landing, parts=2, files={"flight_statuses": 0})  # the other flights and tickets follow
     inc.flight_metrics()
     expected = Pipeline(spark, sf001).mart
-    assert not mismatches(rows(inc.merged_mart()), rows(expected), ordered=False)
-    assert not mismatches(rows(inc.merged_rollup()), rows(aircraft_daily_rollup(expected)), ordered=False)
-    once = rows(inc.correct_late_arrivals())
-    assert once and not mismatches(rows(inc.correct_late_arrivals()), once, ordered=False)
-    assert not mismatches(rows(inc.merged_mart()), rows(expected), ordered=False)
+    assert not mismatches(rows(inc.wh.mart.metrics()), rows(expected), ordered=False)
+    assert not mismatches(rows(inc.wh.mart.rollup()), rows(aircraft_daily_rollup(expected)), ordered=False)
 
 
 def test_lifecycle_report_does_not_depend_on_the_cut(spark, sf001):
