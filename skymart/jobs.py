@@ -40,7 +40,7 @@ def _tables(
     spark: SparkSession, source_dir: str, warehouse: str | None, window: tuple[str, str] | None = None
 ) -> Pipeline | StoredTables:
     """What a report reads: the tables of an existing warehouse if its folder is given, else a build from the sources."""
-    return _pipeline(spark, source_dir, window) if warehouse is None else StoredTables(spark, warehouse)
+    return _pipeline(spark, source_dir, window) if warehouse is None else StoredTables(spark, warehouse, window)
 
 
 # Dimensions ------------------------------------------------------------------
@@ -263,14 +263,14 @@ def route_performance(
 def route_punctuality(
     spark: SparkSession, source_dir: str, start: str = "2015-11-01", end: str = "2016-09-01", warehouse: str | None = None
 ) -> DataFrame:
-    p = _tables(spark, source_dir, warehouse)
+    p = _tables(spark, source_dir, warehouse, (start, end))
     return reports.route_punctuality(p.operations, p.airports, start, end)
 
 
 def route_punctuality_cancelled(
     spark: SparkSession, source_dir: str, start: str = "2015-11-01", end: str = "2016-09-01", warehouse: str | None = None
 ) -> DataFrame:
-    p = _tables(spark, source_dir, warehouse)
+    p = _tables(spark, source_dir, warehouse, (start, end))
     return reports.route_punctuality(p.operations, p.airports, start, end, only_status="Cancelled")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skymart.plans import mart as mart_plan
 from skymart.plans.enrich import ENRICHED_COLUMNS, enrich_flights
-from skymart.plans.stored_mart import StoredMart, flight_parts
+from skymart.plans.stored_mart import CAPACITY, REVENUE, TRAFFIC, StoredMart, flight_parts
 from skymart.plans.statuses import ingest_statuses, latest_flight_status
 from skymart.plans.wide import WIDE_PASS_COLUMNS, WIDE_TICKET_COLUMNS, widen_boarding_passes, widen_tickets
 from skymart.schemas import (
@@ -257,7 +257,8 @@ def full_reload(sources: Sources, wh: Warehouse, as_of: dt.datetime | None = Non
         ["flight_id", "ticket_no"],
     )
     append_batch(ingest_statuses(sources.flight_statuses, as_of), new.path("statuses"), "reload")
-    new.mart.replace(flight_parts(new.read("flights"), new.read("tickets_wide"), new.read("passes_wide")), with_rollup=True)
+    tables = {CAPACITY: new.read("flights"), REVENUE: new.read("tickets_wide"), TRAFFIC: new.read("passes_wide")}
+    new.mart.replace(flight_parts(tables), with_rollup=True)
     mart = write_mart(new, new.mart.metrics())
     build_rollup(new, mart)
     wh.switch_to(new)

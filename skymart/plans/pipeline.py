@@ -18,12 +18,18 @@ from skymart.operators.joins import BROADCAST_ROW_LIMIT, rows_at_most
 from skymart.plans import mart as mart_plan
 from skymart.plans.enrich import enrich_flights
 from skymart.plans.reports import in_window
-from skymart.plans.statuses import flight_operations
+from skymart.plans.statuses import flight_operations, statuses_of
 from skymart.plans.wide import TICKET_FLIGHT_DEFAULTS, widen_boarding_passes, widen_tickets
 from skymart.sources.dimensions import Dimension, aircraft_dimension, airport_dimension
 from skymart.sources.tables import Sources
 
 
+def scheduled_within(flights: DataFrame, window: tuple[str, str]) -> DataFrame:
+    """Flights scheduled to depart in ``[start, end)``."""
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in window)
+    return flights.where((F.col("scheduled_departure") >= start) & (F.col("scheduled_departure") < end))
+
+
 class Pipeline:
     """The pipeline's stages over one set of sources."""
 
@@ -62,8 +68,7 @@ class Pipeline:
         """Raw flights, of the window if there is one."""
         if self.window is None:
             return self.sources.flights
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in self.window)
-        return self.sources.flights.where((F.col("scheduled_departure") >= start) & (F.col("scheduled_departure") < end))
+        return scheduled_within(self.sources.flights, self.window)
 
     def _facts(self, name: str) -> DataFrame:
         """Raw facts, of the window's flights if there is a window."""
@@ -148,4 +153,8 @@ class Pipeline:
 
     @cached_property
     def operations(self) -> DataFrame:
-        return flight_operations(self.sources.flights, self.sources.flight_statuses, self.broadcast_limit)
+        """Flights with their newest status; a window's flights are picked out of the log before its versions are merged."""
+        if self.window is None:
+            return flight_operations(self.flights, self.sources.flight_statuses, self.broadcast_limit)
+        statuses = statuses_of(self.sources.flight_statuses, self.flights, self.flights_small)
+        return flight_operations(self.flights, statuses, self.broadcast_limit, bound_by=self.flights)

@@ -18,6 +18,7 @@ from skymart.functions.numeric import round_half_even, safe_ratio
 from skymart.functions.time import EPOCH_DATE, year_month
 from skymart.operators.aggregates import count_where, mean_where, report_totals
 from skymart.plans.statuses import CANCELLED, ON_TIME_GRACE_MINUTES
+from skymart.schemas import MART_KEY, MART_MONEY
 from skymart.sources.dimensions import Dimension
 
 # Tolerance of the flagship report on the load-factor threshold of the
@@ -377,3 +378,12 @@ def delay_distribution(ops: DataFrame) -> DataFrame:
         "cancelled",
         "no_departure",
     )
+
+
+def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Mart keys whose revenue differs between two states of the mart; a key that one of them lacks has 0 there."""
+    sides = before.select(*MART_KEY, F.col("revenue").alias("before"), F.lit(None).cast(MART_MONEY).alias("after")).unionByName(
+        after.select(*MART_KEY, F.lit(None).cast(MART_MONEY).alias("before"), F.col("revenue").alias("after"))
+    )
+    sums = [F.coalesce(F.sum(side), F.lit(0)).cast(MART_MONEY).alias(f"revenue_{side}") for side in ("before", "after")]
+    return sides.groupBy(*MART_KEY).agg(*sums).where("revenue_before != revenue_after")

@@ -88,16 +88,23 @@ def distinct_flights(flights: DataFrame) -> DataFrame:
     return flights.distinct()
 
 
-def flight_operations(flights: DataFrame, statuses: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+def statuses_of(statuses: DataFrame, flights: DataFrame, small: bool) -> DataFrame:
+    """The versions of the given flights only, taken from the log before any are merged; ``small`` says that the flights are few."""
+    ids = flights.select("flight_id").distinct()
+    return statuses.join(F.broadcast(ids) if small else ids.hint("merge"), "flight_id", "left_semi")
+
+
+def flight_operations(flights: DataFrame, statuses: DataFrame, broadcast_limit: int | None = None, bound_by: DataFrame | None = None) -> DataFrame:
     """One row per flight with its newest status and departure delay.
 
     Flights without a status keep null status columns.  ``delay_minutes``
     counts minute boundaries from scheduled to actual departure; ``on_time``
     is a delay of at most the grace period (false without an actual time).
+    ``bound_by`` is a table known to have at least one row per flight of ``statuses``.
     """
     latest = latest_status_per_flight(statuses).select("flight_id", "status", "actual_departure", "actual_arrival")
     limit = BROADCAST_ROW_LIMIT if broadcast_limit is None else broadcast_limit
-    latest = bounded_broadcast(latest, limit, bound_by=statuses)
+    latest = bounded_broadcast(latest, limit, bound_by=statuses if bound_by is None else bound_by)
     ops = distinct_flights(flights).join(latest, "flight_id", "left")
     delay = minutes_between("scheduled_departure", "actual_departure")
     return ops.select(

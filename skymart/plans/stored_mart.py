@@ -15,7 +15,8 @@ replayed delivery writes there what it changes against the snapshot.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,18 +38,14 @@ ROLLUP = StructType([f for f in FLIGHT_METRICS if f.name in ROLLUP_KEY + MART_ME
 DELTAS = StructType([*PARTS]).add("feed", StringType()).add("batch_id", StringType())
 
 
-def flight_parts(flights: DataFrame, wide_tickets: DataFrame, wide_passes: DataFrame) -> DataFrame:
-    """The mart's measures per flight, origin and mart key."""
-    feeds = {
-        CAPACITY: mart_plan.capacity_deltas(flights, ("flight_id",)),
-        REVENUE: mart_plan.ticket_deltas(wide_tickets, ("flight_id",)),
-        TRAFFIC: mart_plan.pass_deltas(wide_passes, ("flight_id",)),
-    }
-    parts = None
-    for origin, deltas in feeds.items():
-        deltas = deltas.withColumn("origin", F.lit(origin))
-        parts = deltas if parts is None else parts.unionByName(deltas)
-    return parts.groupBy(*PART_KEY).agg(*additive_sums()).where(nonzero_measures())
+# The mart's deltas by what they come from.
+FEEDS = {CAPACITY: mart_plan.capacity_deltas, REVENUE: mart_plan.ticket_deltas, TRAFFIC: mart_plan.pass_deltas}
+
+
+def flight_parts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The mart's measures per flight, origin and mart key, from enriched flights, wide tickets or wide passes by origin."""
+    deltas = [FEEDS[origin](table, ("flight_id",)).withColumn("origin", F.lit(origin)) for origin, table in tables.items()]
+    return reduce(DataFrame.unionByName, deltas).groupBy(*PART_KEY).agg(*additive_sums()).where(nonzero_measures())
 
 
 def _change(name: str) -> Column:
@@ -95,16 +92,16 @@ class StoredMart:
         later = self._read("rollup_deltas", StructType([*ROLLUP]).add("feed", StringType()).add("batch_id", StringType()))
         return mart_plan.aircraft_daily_rollup(self._read("rollup", ROLLUP).unionByName(later.drop("feed", "batch_id")))
 
-    def bring_to(self, wanted: DataFrame, touched: Callable[[DataFrame], DataFrame], origins: Sequence[str], feed: str, batch_id: str) -> None:
-        """Store as deltas of one delivery what makes the mart hold ``wanted`` for the touched flights.
+    def bring_to(self, tables: Mapping[str, DataFrame], touched: Callable[[DataFrame], DataFrame], feed: str, batch_id: str) -> None:
+        """Store as deltas of one delivery what makes the mart agree with ``tables`` for the touched flights.
 
-        Only parts of the given ``origins`` are compared.  Handed in again, a
-        delivery replaces its own deltas.
+        ``tables`` has all rows of these flights by origin; parts of other
+        origins stay.  Handed in again, a delivery replaces its own deltas.
         """
         own = F.coalesce((F.col("feed") == feed) & (F.col("batch_id") == batch_id), F.lit(False))
-        among = F.col("origin").isin(*origins)
+        among = F.col("origin").isin(*tables)
         stored = touched(self.parts().where(~own & among)).drop("feed", "batch_id")
-        sides = wanted.where(among).withColumn("side", F.lit("wanted")).unionByName(stored.withColumn("side", F.lit("stored")))
+        sides = flight_parts(tables).withColumn("side", F.lit("wanted")).unionByName(stored.withColumn("side", F.lit("stored")))
         sums = [
             F.coalesce(F.sum(F.when(F.col("side") == side, F.col(m))), F.lit(0)).alias(f"{side}_{m}") for side in ("wanted", "stored") for m in MART_MEASURES
         ]

@@ -57,7 +57,12 @@ def flight_side(enriched: DataFrame, columns, broadcast_limit: int | None = None
 def widen_tickets(tickets: DataFrame, enriched: DataFrame, flights_side: DataFrame | None = None) -> DataFrame:
     """One row per distinct ticket row with its flight's schedule, airports, aircraft, distance and ASK."""
     side = flights_side if flights_side is not None else flight_side(enriched, list(TICKET_FLIGHT_DEFAULTS))
-    wide = lookup(tickets.select(*TICKET_COLUMNS).distinct(), side, "flight_id", "__flight_hit")
+    return place_tickets(tickets.select(*TICKET_COLUMNS).distinct(), side)
+
+
+def place_tickets(tickets: DataFrame, side: DataFrame) -> DataFrame:
+    """The wide rows of ``tickets`` that are known to be distinct; ``side`` has the columns of their flights."""
+    wide = lookup(tickets.select(*TICKET_COLUMNS), side, "flight_id", "__flight_hit")
     wide = fill_missed(wide, "__flight_hit", {c: d() for c, d in TICKET_FLIGHT_DEFAULTS.items()})
     return wide.withColumn("departure_month", year_month("departure_date")).select(*WIDE_TICKET_COLUMNS)
 
@@ -79,9 +84,14 @@ def widen_boarding_passes(
     pass without a ticket gets the defaults even if its flight exists.
     """
     side = flights_side if flights_side is not None else flight_side(enriched, list(PASS_FLIGHT_DEFAULTS))
+    return place_passes(passes.select(*PASS_COLUMNS).distinct(), tickets, side)
+
+
+def place_passes(passes: DataFrame, tickets: DataFrame, side: DataFrame) -> DataFrame:
+    """The wide rows of ``passes`` that are known to be distinct; ``side`` has the columns of their flights."""
     side = side.select("flight_id", *PASS_FLIGHT_DEFAULTS)
     segments = growing(ticket_segments(tickets))
-    wide = lookup(passes.select(*PASS_COLUMNS).distinct(), segments, ["flight_id", "ticket_no"], "__ticket_hit")
+    wide = lookup(passes.select(*PASS_COLUMNS), segments, ["flight_id", "ticket_no"], "__ticket_hit")
     wide = lookup(wide, side, "flight_id", "__flight_hit")
     wide = wide.withColumn("__flight_hit", F.col("__flight_hit") & F.col("__ticket_hit"))
     wide = fill_missed(wide, "__ticket_hit", {"fare_conditions": F.lit(""), "amount": F.lit(0).cast("decimal(10,2)")})

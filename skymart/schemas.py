@@ -103,6 +103,17 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "query_log": QUERY_LOG,
 }
 
+# Columns that the stored flights, tickets and passes have beside their own.
+_SCHEDULE = [("scheduled_departure", TimestampNTZType()), ("scheduled_arrival", TimestampNTZType())]
+_ROUTE = [("departure_airport", StringType()), ("arrival_airport", StringType()), ("aircraft_code", StringType())]
+_DISTANCE = [("departure_date", DateType()), ("distance_km", DoubleType())]
+_ASK, _MONTH = ("ask", DoubleType()), ("departure_month", IntegerType())
+ENRICHED_FLIGHTS = StructType([*FLIGHTS, *_struct(*_DISTANCE, _ASK, ("inserted_at", TimestampNTZType()))])
+WIDE_TICKETS = StructType([*TICKET_FLIGHTS, *_struct(*_SCHEDULE, *_ROUTE, *_DISTANCE, _ASK, _MONTH)])
+WIDE_PASSES = StructType(
+    [*BOARDING_PASSES, *_struct(("fare_conditions", StringType()), ("amount", MONEY), _SCHEDULE[0], *_ROUTE, *_DISTANCE, _MONTH)]
+)
+
 # Key of the additive route-economics mart and its four measures.
 MART_KEY = ["departure_date", "departure_airport", "arrival_airport", "aircraft_code", "flight_no"]
 MART_MEASURES = ["ask", "revenue", "boarded_count", "rpk"]

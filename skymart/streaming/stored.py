@@ -6,9 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skymart.operators.joins import BROADCAST_ROW_LIMIT, rows_at_most
 from skymart.plans import loads
 from skymart.plans.loads import Warehouse
-from skymart.plans.statuses import STATUS_COLUMNS, flight_operations
+from skymart.plans.pipeline import scheduled_within
+from skymart.plans.statuses import STATUS_COLUMNS, flight_operations, statuses_of
 from skymart.schemas import FLIGHT_STATUSES
 from skymart.sources.dimensions import Dimension
 
@@ -16,8 +18,9 @@ from skymart.sources.dimensions import Dimension
 class StoredTables:
     """What reports read, taken from the warehouse at ``root``: no source is read and no mart is rebuilt."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, window: tuple[str, str] | None = None):
+        """``window`` = (start, end) limits flight operations to flights scheduled in ``[start, end)``."""
+        self.spark, self.window = spark, window
         self.wh = Warehouse(spark, root)
 
     @cached_property
@@ -38,4 +41,8 @@ class StoredTables:
             statuses = loads.stored_statuses(self.wh).select(*STATUS_COLUMNS)
         else:
             statuses = self.spark.createDataFrame([], FLIGHT_STATUSES)
-        return flight_operations(self.wh.raw("flights"), statuses)
+        flights = self.wh.raw("flights")
+        if self.window is None:
+            return flight_operations(flights, statuses)
+        flights = scheduled_within(flights, self.window)
+        return flight_operations(flights, statuses_of(statuses, flights, rows_at_most(flights, BROADCAST_ROW_LIMIT)), bound_by=flights)

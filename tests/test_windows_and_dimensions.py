@@ -56,3 +56,14 @@ def test_damaged_rollup_is_reported(spark, sf001):
     hit = F.col("aircraft_code") == rollup.agg(F.max("aircraft_code")).first()[0]
     damaged = rollup.withColumn("revenue", F.when(hit, F.col("revenue") + 1).otherwise(F.col("revenue")).cast("decimal(18,2)"))
     assert mismatches(rows(quality.rollup_reconciliation(damaged, mart)), sound, ordered=False)
+
+
+def test_a_window_reaches_the_status_log_before_versions_merge(spark, sf001):
+    from skymart.plans.pipeline import Pipeline
+
+    windowed = Pipeline(spark, sf001, window=("2016-02-01", "2016-03-01")).operations
+    plan = windowed._jdf.queryExecution().optimizedPlan().toString()
+    merge, semi = plan.index("max(struct(updated_at"), plan.index("LeftSemi")
+    assert merge < semi  # the join feeds the aggregation
+    whole = Pipeline(spark, sf001).operations.where("departure_date >= '2016-02-01' AND departure_date < '2016-03-01'")
+    assert sorted(map(str, windowed.collect())) == sorted(map(str, whole.collect()))
