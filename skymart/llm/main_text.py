@@ -39,12 +39,19 @@ INLINE = {
 }
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|header|masthead|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|masthead|"
     r"footer|sidebar|widget|related|recommend\w*|share|sharing|social|comments?|disqus|respond|newsletter|subscribe|signup|login|pagination|pager)(?:$|[\s_-])",
     re.I,
 )
-# Discussions can be longer than the article that they are about.
-DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?:[_-](?:area|list|section|thread|wrapper|container|body))?(?:$|\s)", re.I)
+# The header of a page, but not that of an article, which holds its title.
+PAGE_HEADER = re.compile(r"(?:^|\s)(?!(?:[\w-]*[_-])?(?:article|blog|content|entry|news|post|story)[_-]header)(?:[\w-]*[_-])?header(?:$|[\s_-])", re.I)
+# Discussions can be longer than the article that they are about.  "has-comments" names what is around one.
+DISCUSSION = re.compile(
+    r"(?:^|\s)(?:[\w-]*[_-])?(?<!has[_-])(?<!with[_-])(?<!no[_-])(?:comments?|disqus|respond)"
+    r"(?:[_-](?:area|list|section|thread|wrapper|container|body))?(?:$|\s)", re.I,
+)
+# Any other element, and any text, ends a head whose end tag is left out.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # An opening tag in the first set ends an open element of the second.
 CLOSES = {
     **dict.fromkeys(
@@ -70,6 +77,7 @@ class _Page(HTMLParser):
         self.named: list[int] = []  # elements that are no part of an article by their class or id
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._leave_head(tag in IN_HEAD)
         if tag in VOID:
             if not self.open[-1][2]:
                 self.pieces.append((self.open[-1][1], None if tag == "hr" else " "))
@@ -86,10 +94,11 @@ class _Page(HTMLParser):
         _, parent, skipped = self.open[-1]
         named = False
         if not skipped:
-            skipped = tag in SKIPPED or tag in SKIPPED_OUTSIDE and not any(t in ("article", "main") for t, _, _ in self.open)
+            inside = any(t in ("article", "main") for t, _, _ in self.open)
+            skipped = tag in SKIPPED or tag in SKIPPED_OUTSIDE and not inside
             for name, value in attrs:
                 if value and name in ("class", "id"):
-                    named = named or bool(NOISE.search(value))
+                    named = named or bool(NOISE.search(value)) or not inside and bool(PAGE_HEADER.search(value))
                     skipped = skipped or bool(DISCUSSION.search(value))
                 skipped = skipped or bool(value and name == "role" and value.lower() in ROLES)
                 skipped = skipped or name == "hidden" or name == "aria-hidden" and value == "true"
@@ -114,6 +123,10 @@ class _Page(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # "<div/>" opens a div in HTML
 
+    def _leave_head(self, stays: bool) -> None:
+        if self.open[-1][0] == "head" and not stays:
+            self._close(len(self.open) - 1)
+
     def _close(self, at: int) -> None:
         for tag, element, skipped in reversed(self.open[at:]):
             self.links -= tag == "a"
@@ -130,6 +143,7 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        self._leave_head(not data.strip())
         _, element, skipped = self.open[-1]
         if skipped:
             return

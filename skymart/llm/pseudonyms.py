@@ -98,36 +98,47 @@ def _mail(text: str, key: bytes) -> str:
     return f"{_swap_symbols(name, key, 'mail')}@{host}"
 
 
+# Calling codes of two digits; of the others, 1 and 7 have one digit and all else three.
+TWO_DIGIT_CODES = "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+
+
 def _phone(text: str, key: bytes) -> str:
-    code = re.match(r"\+\d{1,3}(?=\D)|\+\d\d?|", text)[0]
-    return code + _swap_symbols(text[len(code):], key, "phone")
+    """The calling code stays.  What follows changes in one way, however the number is written."""
+    code = 0
+    if text[0] == "+":
+        code = 2 if text[1] in "17" else 3 if text[1:3] in TWO_DIGIT_CODES else 4
+    return text[:code] + _swap_symbols(text[code:], key, "phone")
 
 
 def _date(text: str, key: bytes) -> str:
-    """Real dates from 1900 to 2099 only; year first, or day or month first (a day over 12 tells which)."""
+    """Real dates from 1900 to 2099 only; year first, or day or month first (a day over 12 tells which).
+
+    Days over 12 stay over 12, so that a date reads the same way afterwards and has one pseudonym in all formats.
+    """
     a, mark, b, _, c = re.match(r"(\d+)(\D)(\d+)(\D)(\d+)", text).groups()
     form = f"%Y{mark}%m{mark}%d" if len(a) == 4 else f"%m{mark}%d{mark}%Y" if mark == "/" and int(a) <= 12 else f"%d{mark}%m{mark}%Y"
     try:
-        day = datetime.datetime.strptime(text, form).toordinal() - FIRST_DAY
+        old = datetime.datetime.strptime(text, form)
     except ValueError:
         return text
+    day = old.toordinal() - FIRST_DAY
     if not 0 <= day < DAYS:
         return text
     while True:
         high, low = feistel([day // 271, day % 271], [270, 271], key, "date")  # 270 * 271 is just over the number of days
         day = high * 271 + low
-        # A date whose day and month could be exchanged must stay one, so that its format reads the same way.
         new = datetime.date.fromordinal(FIRST_DAY + day) if day < DAYS else None
-        if new and (mark != "/" or len(a) == 4 or int(a) > 12) == (mark != "/" or len(a) == 4 or (int(a) > 12 and new.day > 12)):
+        if new and (new.day > 12) == (old.day > 12):
             return new.strftime(form)
 
 
 # What is looked for, in this order; a match that is not valid stays as it is.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str]]] = {
-    "mail": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
+    "mail": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
     "secret": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])", lambda t, key: _swap_symbols(t, key, "secret", True)),
     "account": (r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])", _within(iban, "account", keep=2)),
-    "phone": (r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)", _phone),
+    "phone": (r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+              r"|(?<![\d.-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![\d-])", _phone),
     "ip": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     "date": (r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?![\d/-])", _date),
     "social": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _within(social_security, "social")),

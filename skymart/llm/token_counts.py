@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +21,27 @@ from pyspark.sql import DataFrame
 from skymart.llm.words import portions
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHOLE = "(?s:.+)"
+# The encoder's pattern fails on very long white space.  All of it but the last character is one piece, which needs no pattern.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
-def load_encoding(data: bytes) -> tiktoken.Encoding:
-    """A byte-level encoding from the lines of a rank file."""
+def load_encoding(data: bytes, pattern: str = PIECES) -> tiktoken.Encoding:
+    """A byte-level encoding from the lines of a rank file; ``pattern`` cuts texts into the pieces that are encoded."""
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(text: str, encoding: tiktoken.Encoding, pieces: tiktoken.Encoding) -> np.ndarray:
+    """The tokens of a text of any kind; ``pieces`` is the encoding without a pattern (``WHOLE``)."""
+    parts, at = [np.empty(0, np.uint32)], 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))  # the last one may belong to the word behind it
+        parts += [encoding.encode_to_numpy(text[at : blank.start()], disallowed_special=()),
+                  pieces.encode_to_numpy(text[blank.start() : end], disallowed_special=())]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], disallowed_special=())])
 
 
 def token_sizes(encoding: tiktoken.Encoding) -> np.ndarray:
@@ -51,7 +66,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
         ranks = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks)
+        encoding, pieces = load_encoding(ranks), load_encoding(ranks, WHOLE)
         sizes = token_sizes(encoding)
         for batch in portions(batches):
             counts = []
@@ -61,7 +76,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
                     continue
                 data = np.frombuffer(text.encode(), np.uint8)
                 edges = np.concatenate([[0], np.flatnonzero(data[:-1] == 10) + 1])
-                counts.append(section_tokens(encoding.encode_to_numpy(text, disallowed_special=()), sizes, edges))
+                counts.append(section_tokens(encode(text, encoding, pieces), sizes, edges))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([int(c.sum()) for c in counts], pa.int64()), pa.array([c.tolist() for c in counts], pa.list_(pa.int64()))],
                 names=["doc_id", "n_tokens", "section_tokens"],
