@@ -25,7 +25,7 @@ from skymart.llm.words import portions, term_bytes, terms
 TERMS = term_bytes(digits=False)
 UNIT = 1_000_000_000  # shares are whole numbers of billionths
 COUNTING_BYTES = 32 << 20  # of text, counted before any row leaves the task
-CELLS = 2_000_000  # counts, sources times terms, that one group of terms holds
+CELLS = 250_000  # counts, sources times terms, that one group of terms holds
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
