@@ -22,7 +22,7 @@ from skymart.plans.stored_mart import CAPACITY
 from skymart.session import new_workspace
 from skymart.operators.joins import bounded_broadcast, growing
 from skymart.sources.dimensions import aircraft_dimension as aircraft_plan, airport_dimension as airport_plan
-from skymart.sources.sinks import write_colocated
+from skymart.sources.sinks import overwrite_snapshot, write_colocated
 from skymart.sources.tables import Sources, batch_fingerprint
 from skymart.streaming.incremental import IncrementalPipeline, live_route_totals as route_totals
 from skymart.streaming.stored import StoredTables
@@ -58,22 +58,25 @@ def airport_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.store_dimension(airport_plan(Sources(spark, source_dir).airports), "airports").df
 
 
-def refresh_airport_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the airport snapshot after flights were loaded with the previous one.
+def refresh_airport_dimension(spark: SparkSession, source_dir: str, snapshot: DataFrame | None = None) -> DataFrame:
+    """Replace the airport snapshot by ``snapshot`` after flights were loaded with that of ``source_dir``.
 
     Returns each stored flight with the distance it was loaded with beside
     the distance the refreshed snapshot gives now; stored distances do not
-    change, later loads use the new snapshot.
+    change, later loads use the new snapshot.  Without ``snapshot`` the landed
+    table is read again.
     """
     src = Sources(spark, source_dir)
     wh = _warehouse(spark, "refresh_airport_dimension")
     airports, aircrafts = loads.load_dimensions(src, wh)
     stored = loads.load_flights(wh, src.flights, airports, aircrafts, batch_fingerprint(src.flights))
-    refreshed = wh.store_dimension(airport_plan(src.airports), "airports")
+    refreshed = wh.store_dimension(airport_plan(src.airports if snapshot is None else snapshot), "airports")
     now = enrich_plan(stored.select(*RAW_FLIGHT_COLUMNS), refreshed, aircrafts).select(
         "flight_id", F.col("distance_km").alias("current_distance_km")
     )
-    return stored.select("flight_id", "departure_airport", "arrival_airport", "distance_km").join(now, "flight_id", "left")
+    # Stored, as a filter on distances would otherwise be pushed into their long chain of terms and repeat it.
+    overwrite_snapshot(stored.select("flight_id", "departure_airport", "arrival_airport", "distance_km").join(now, "flight_id", "left"), wh.path("refreshed"))
+    return wh.read("refreshed")
 
 
 # Loads -------------------------------------------------------------------------

@@ -25,6 +25,7 @@ from skymart.schemas import (
     AIRPORTS,
     BOARDING_PASSES,
     FLIGHT_METRICS,
+    FLIGHT_STATUSES,
     FLIGHTS,
     TICKET_FLIGHTS,
 )
@@ -265,6 +266,21 @@ def full_reload(sources: Sources, wh: Warehouse, as_of: dt.datetime | None = Non
     return mart
 
 
+def restate_airports(wh: Warehouse, airports: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Take a corrected airport snapshot and bring all stored history to it; return the restated mart.
+
+    Every table is rebuilt from the warehouse's own raw rows, not from the
+    sources, and all of them are published in one step.  Revenue and passengers
+    stay; the old snapshot, applied again, brings the old distances back.
+    """
+    stored = {name: wh.raw(name) for name in ("flights", "ticket_flights", "boarding_passes")}
+    statuses = stored_statuses(wh) if wh.exists("statuses") else wh.spark.createDataFrame([], FLIGHT_STATUSES)
+    sources = Sources(wh.spark, "").replaced(
+        airports=airports, aircrafts=wh.read("dims/aircrafts", AIRCRAFTS), flight_statuses=statuses.select(*FLIGHT_STATUSES.fieldNames()), **stored
+    )
+    return full_reload(sources, wh, as_of)
+
+
 def compact_statuses(wh: Warehouse) -> DataFrame:
     """Write the status log's merged state (newest version per number and date) as a new snapshot.
 

@@ -387,3 +387,18 @@ def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     sums = [F.coalesce(F.sum(side), F.lit(0)).cast(MART_MONEY).alias(f"revenue_{side}") for side in ("before", "after")]
     return sides.groupBy(*MART_KEY).agg(*sums).where("revenue_before != revenue_after")
+
+
+def distance_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Routes whose seat-km or passenger-km differ between two states of the mart, with both yields.
+
+    Differences below a billionth are rounding.
+    """
+    route, measures = ["departure_airport", "arrival_airport"], ("ask", "rpk", "revenue")
+    sides = before.withColumn("side", F.lit("before")).unionByName(after.withColumn("side", F.lit("after")))
+    sums = [F.coalesce(F.sum(F.when(F.col("side") == side, F.col(m))), F.lit(0)).cast("double").alias(f"{m}_{side}") for m in measures for side in ("before", "after")]
+    moved = lambda m: F.abs(F.col(f"{m}_before") - F.col(f"{m}_after")) > 1e-9 * F.greatest(F.abs(f"{m}_before"), F.abs(f"{m}_after"))
+    yields = [safe_ratio(F.col(f"revenue_{side}"), F.col(f"rpk_{side}")).alias(f"yield_{side}") for side in ("before", "after")]
+    return sides.groupBy(*route).agg(*sums).where(moved("ask") | moved("rpk")).select(
+        *route, "ask_before", "ask_after", "rpk_before", "rpk_after", *yields
+    )

@@ -114,6 +114,15 @@ def test_a_reload_that_stops_leaves_the_old_tables(spark, sf001, scratch, monkey
     assert not mismatches(rows(loads.read_mart(Warehouse(spark, wh.root))), rows(Pipeline(spark, sf001).mart), ordered=False)
 
 
+def test_restated_airports_can_be_taken_back(spark, sf001, scratch):
+    src, wh = Sources(spark, sf001), Warehouse(spark, os.path.join(scratch, "wh"))
+    first = rows(loads.full_reload(src, wh))
+    moved = rows(loads.restate_airports(wh, src.airports.withColumn("latitude", (F.col("latitude") / 2).cast("float"))))
+    assert mismatches(moved, first, ordered=False)
+    assert not mismatches(rows(loads.restate_airports(wh, src.airports)), first, ordered=False)
+    assert wh.read("statuses").count() == src.flight_statuses.count()
+
+
 def test_reading_compacted_statuses_adds_only_later_batches(spark, sf001, scratch):
     src = Sources(spark, sf001)
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
