@@ -77,7 +77,7 @@ def fingerprint(text: str) -> str:
     cuts = [0, *lines, *([len(ends)] if not lines or lines[-1] < len(ends) else [])]
     root, section, tree = hashlib.blake2b(digest_size=16), hashlib.blake2b(digest_size=16), []
     for a, b in zip(cuts, cuts[1:]):
-        section.update(hashlib.blake2b(data[ends[a - 1] if a else 0 : ends[b - 1]], digest_size=16).digest())
+        section.update(hashlib.blake2b(data[ends[a - 1] if a else 0 : ends[b - 1] if b else 0], digest_size=16).digest())
         tree += [codes[4 * a : 4 * b], PARAGRAPH]
         if b - a == 1 and ends[b - 1] - (ends[a - 1] if a else 0) == 1 and data[ends[b - 1] - 1] == 10:  # an empty line
             root.update(section.digest())
