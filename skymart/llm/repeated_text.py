@@ -1,26 +1,29 @@
 """Remove passages that an earlier document already holds.
 
-Every word starts a suffix of its text.  Suffixes that share their first 13
-words hang below one deep node of the corpus' suffix tree; the node's smallest
-document keeps the passage, all others lose it.  The tree is never built in
-one piece: suffixes are dealt out by a prefix, in groups that fit in memory.
+Every word starts a suffix of its text.  In the suffix tree of all texts, the
+suffixes that share their first 13 words hang below one deep node; the node's
+smallest document keeps the passage, all others lose it.  The tree is built in
+parts: suffixes are dealt out by their first words, and prefixes that too many
+suffixes share are made longer, until the suffixes of each fit in memory.  Each
+group of prefixes gives one subtree, cut at a depth of 13 words, as nothing
+below it matters.  A passage so frequent that its whole window is too large for
+a group is a deep node already, and only its smallest document is looked up.
 
 Most suffixes share no long prefix with any other.  So a first pass looks at
 anchors only: of the five-word runs in a window of 13 words, the one with the
 smallest hash.  Equal windows have equal anchors, and only windows around
 anchors that several documents share go on to the groups.  Every task merges
-what it has read before it sends it, so that a passage in a third of all
-documents reaches its group once for each batch of documents.
+what it has read before it sends it: what its own documents show to repeat goes
+straight to the text that loses it.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,25 +32,28 @@ from skymart.llm.words import mix, portions, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
-# Windows of one group: about 60 MB.
-GROUP_WINDOWS = 2_000_000
+# Lengths that a prefix can have, in words.
+PREFIX_WORDS = (2, 5, WINDOW_WORDS)
+# Suffixes below one prefix, at most: about 40 MB.
+GROUP_SUFFIXES = 500_000
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 
 
-def _anchored(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of the texts: hash, text, start in the text, anchor hash and anchor position."""
+def _anchored(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The words of the texts, and of each window: its place among them, text, start in the text, anchor hash and anchor position."""
     words, starts = word_hashes(texts)
-    grams, runs = window_hashes(words, WINDOW_WORDS), window_hashes(words, ANCHOR_WORDS)
+    runs = window_hashes(words, ANCHOR_WORDS)
     counts = np.maximum(np.diff(starts) - WINDOW_WORDS + 1, 0)
     text = np.repeat(np.arange(len(counts)), counts)
     start = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = starts[text] + start
-    best, where = runs[: len(grams)].copy(), np.zeros(len(grams), np.int8)
+    size = max(len(words) - WINDOW_WORDS + 1, 0)
+    best, where = runs[:size].copy(), np.zeros(size, np.int8)
     for k in range(1, WINDOW_WORDS - ANCHOR_WORDS + 1):
-        other = runs[k : k + len(grams)]
+        other = runs[k : k + size]
         less = other < best
         best[less], where[less] = other[less], k
-    return grams[at], text, start, best[at], start + where[at]
+    return words, at, text, start, best[at], start + where[at]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -57,7 +63,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors of each text.  Of one that several texts of a batch share, only one text asks for others; all know."""
     for batch in portions(batches):
-        _, text, _, anchor, place = _anchored(batch["text"])
+        _, _, text, _, anchor, place = _anchored(batch["text"])
         if not len(text):
             continue
         new = np.concatenate([[True], (text[1:] != text[:-1]) | (place[1:] != place[:-1])])
@@ -76,66 +82,164 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-GROUPED = "bucket int, windows binary, ids binary, keys binary, starts binary, known boolean"
+class Suffixes(NamedTuple):
+    """Suffixes of a batch of texts that begin around shared anchors."""
 
+    words: np.ndarray  # of the whole batch
+    at: np.ndarray  # where each suffix begins among them
+    start: np.ndarray  # where it begins in its text
+    ids: np.ndarray
+    keys: np.ndarray
+    known: np.ndarray  # whether a smaller document of the batch has the same window
 
-def _suffixes(buckets: int):
-    """Windows around shared anchors, packed by group; those that the batch itself shows to repeat are marked as known."""
+
+def _suffixes(batch: pa.RecordBatch) -> Suffixes:
+    words, at, text, start, _, place = _anchored(batch["text"])
+    places = batch["places"]
+    wanted = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy()) << 32 | places.flatten().to_numpy()
+    some = np.isin(text << 32 | place, wanted)
+    at, text, start = at[some], text[some], start[some]
+    ids = batch["doc_id"].fill_null(NO_ID).to_numpy()[text]
+    window = window_hashes(words, WINDOW_WORDS)[at]
+    order = np.argsort(window, kind="stable")
+    known = np.empty(len(at), bool)
+    known[order] = _after_the_least(ids[order], window[order][1:] != window[order][:-1])
+    return Suffixes(words, at, start, ids, batch["text_key"].to_numpy()[text], known)
+
+
+def _after_the_least(ids: np.ndarray, parted: np.ndarray) -> np.ndarray:
+    """Which ids are above the least of their node; ``parted`` tells where one node ends and the next begins."""
+    if not len(ids):
+        return np.empty(0, bool)
+    first = np.concatenate([[True], parted])
+    return ids > np.minimum.reduceat(ids, np.flatnonzero(first))[np.cumsum(first) - 1]
+
+
+def _prefixes(s: Suffixes, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest prefix of each suffix that is not ``frequent`` (by length), and whether it is longer than all that were counted."""
+    prefix, longest = window_hashes(s.words, PREFIX_WORDS[0])[s.at], np.ones(len(s.at), bool)
+    for length, known in zip(PREFIX_WORDS[1:], frequent):
+        longest = np.isin(prefix, known)
+        prefix = np.where(longest, window_hashes(s.words, length)[s.at], prefix)
+    return prefix, longest
+
+
+def _prefix_counts(frequent: list[np.ndarray]):
+    """Suffixes and smallest document below each prefix that has the next length after those in ``frequent``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            s = _suffixes(batch)
+            prefix, longest = _prefixes(s, frequent)
+            some = longest & ~s.known
+            found, group, n = np.unique(prefix[some], return_inverse=True, return_counts=True)
+            least = np.full(len(found), NO_ID)
+            np.minimum.at(least, group, s.ids[some])
+            yield pa.RecordBatch.from_arrays([_signed(found), pa.array(n, pa.int64()), pa.array(least)], names=["prefix", "n", "least"])
+
+    return run
+
+
+def _frequent_prefixes(texts: DataFrame, limit: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Prefixes of each length with over ``limit`` suffixes, and the smallest document of those that are whole windows.
+
+    There is at most one for each ``limit`` suffixes and length, so they fit on the driver.
+    """
+    frequent: list[np.ndarray] = []
+    least = np.empty(0, np.int64)
+    while len(frequent) < len(PREFIX_WORDS):
+        counts = texts.mapInArrow(_prefix_counts(frequent), "prefix bigint, n bigint, least bigint").groupBy("prefix")
+        found = counts.agg(F.sum("n").alias("n"), F.min("least").alias("least")).where(F.col("n") > limit).toArrow()
+        if not found.num_rows:
+            break
+        prefix, least = found["prefix"].to_numpy().view(np.uint64), found["least"].to_numpy()
+        order = np.argsort(prefix)
+        frequent.append(prefix[order])
+        least = least[order]
+    return frequent, least
+
+
+GROUPED = "bucket int, words binary, ids binary, keys binary, starts binary, ends binary"
+
+
+def _grouped(buckets: int, frequent: list[np.ndarray], least: np.ndarray):
+    """Suffixes packed by group of prefixes; spans that are known to repeat are packed by text, in groups of their own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            window, text, start, anchor, place = _anchored(batch["text"])
-            places = batch["places"]
-            wanted = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy()) << 32 | places.flatten().to_numpy()
-            some = np.isin(text << 32 | place, wanted)
-            window, text, start, anchor = window[some], text[some], start[some], anchor[some]
-            if not len(window):
+            s = _suffixes(batch)
+            if not len(s.at):
                 continue
-            ids = batch["doc_id"].fill_null(NO_ID).to_numpy()[text]
-            keys = batch["text_key"].to_numpy()[text]
-            known = _repeats(window, ids)
-            bucket = (mix(anchor) % np.uint64(buckets)).astype(np.int32)
-            order = np.lexsort((start, text, known, bucket))
-            cuts = np.flatnonzero(np.diff(bucket[order].astype(np.int64) * 2 + known[order])) + 1
-            parts = np.split(order, cuts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([bucket[p[0]] for p in parts], pa.int32()), pa.array([b"" if known[p[0]] else window[p].tobytes() for p in parts], pa.binary()),
-                 pa.array([b"" if known[p[0]] else ids[p].tobytes() for p in parts], pa.binary()), pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                 pa.array([start[p].astype(np.int32).tobytes() for p in parts], pa.binary()), pa.array([bool(known[p[0]]) for p in parts])],
-                names=["bucket", "windows", "ids", "keys", "starts", "known"],
-            )
+            known, open_ = s.known.copy(), ~s.known
+            if len(frequent) == len(PREFIX_WORDS):
+                window = window_hashes(s.words, WINDOW_WORDS)[s.at]
+                node = np.minimum(np.searchsorted(frequent[-1], window), len(least) - 1)
+                deep = frequent[-1][node] == window
+                known |= deep & (s.ids > least[node])
+                open_ &= ~deep
+            codes = np.lib.stride_tricks.sliding_window_view((s.words >> np.uint64(32)).astype(np.uint32), WINDOW_WORDS)
+            rows = []
+            for bucket, part in _parts(_prefixes(s, frequent[: len(PREFIX_WORDS) - 1])[0], np.flatnonzero(open_), buckets):
+                rows.append((bucket, codes[s.at[part]].tobytes(), s.ids[part].tobytes(), s.keys[part].tobytes(), s.start[part].astype(np.int32).tobytes(), b""))
+            keys, starts, ends = _spans(s.keys[known], s.start[known])
+            for bucket, part in _parts(keys.view(np.uint64), np.arange(len(keys)), buckets):
+                rows.append((buckets + bucket, b"", b"", keys[part].tobytes(), starts[part].tobytes(), ends[part].tobytes()))
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = [pa.int32()] + [pa.binary()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "words", "ids", "keys", "starts", "ends"])
 
     return run
 
 
-def _repeats(window: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which windows also start in a document with a smaller id."""
-    order = np.lexsort((ids, window))
-    w, i = window[order], ids[order]
-    first = np.concatenate([[True], w[1:] != w[:-1]])
-    out = np.empty(len(w), bool)
-    out[order] = i > i[first][np.cumsum(first) - 1]
-    return out
+def _parts(values: np.ndarray, rows: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """``rows`` by the bucket that their value falls into."""
+    bucket = (mix(values[rows]) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        if len(part):
+            yield int(bucket[part[0]]), rows[part]
 
 
-def _deep_nodes(table: pa.Table) -> pa.Table:
-    """Per text the starts of its windows, in one group, that a smaller document also has."""
-    join = lambda name, kind, rows: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows[name]] or [np.empty(0, kind)])
-    known, fresh = table.filter(table["known"]), table.filter(pc.invert(table["known"]))
-    windows = join("windows", np.uint64, fresh)
-    hit = _repeats(windows, join("ids", np.int64, fresh)) if len(windows) else np.empty(0, bool)
-    keys = np.concatenate([join("keys", np.int64, known), join("keys", np.int64, fresh)[hit]])
-    starts = np.concatenate([join("starts", np.int32, known), join("starts", np.int32, fresh)[hit]])
+def _spans(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that follow each other in a text, as one span: text key, first word, end."""
     order = np.lexsort((starts, keys))
-    keys, starts = keys[order], starts[order]
-    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1)]) if len(keys) else np.empty(0, bool)
-    first = np.flatnonzero(new)
-    last = np.concatenate([first[1:], [len(keys)]]) - 1 if len(first) else first
-    return pa.table({"text_key": pa.array(keys[first]), "start": pa.array(starts[first]), "end": pa.array(starts[last] + np.int32(WINDOW_WORDS))})
+    keys, starts = keys[order], starts[order].astype(np.int32)
+    if not len(keys):
+        return keys, starts, starts
+    first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + 1)]))
+    last = np.concatenate([first[1:], [len(keys)]]) - 1
+    return keys[first], starts[first], starts[last] + np.int32(WINDOW_WORDS)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(text_key, spans): per text the word ranges, end excluded, that a document with a smaller doc_id also holds."""
+def _repeated_in_subtree(words: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which suffixes hang below a deep node that a smaller document has too.
+
+    The leaves of a suffix tree are its suffixes in order, and it branches
+    where neighbours stop being alike: leaves that agree in all words of the
+    window are below the same deep node.
+    """
+    order = np.lexsort(words.T[::-1])
+    leaves = words[order]
+    out = np.empty(len(ids), bool)
+    out[order] = _after_the_least(ids[order], (leaves[1:] != leaves[:-1]).any(axis=1))
+    return out
+
+
+def _subtree(table: pa.Table) -> pa.Table:
+    """The spans that the texts of one group lose."""
+    join = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+    keys, starts, ends = join("keys", np.int64), join("starts", np.int32), join("ends", np.int32)
+    if not len(ends):
+        hit = _repeated_in_subtree(join("words", np.uint32).reshape(-1, WINDOW_WORDS), join("ids", np.int64))
+        keys, starts, ends = _spans(keys[hit], starts[hit])
+    return pa.table({"text_key": pa.array(keys), "start": pa.array(starts), "end": pa.array(ends)})
+
+
+def repeated_spans(docs: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+    """(text_key, spans): per text the word ranges, end excluded, that a document with a smaller doc_id also holds.
+
+    ``group_suffixes`` bounds the suffixes below one prefix, and so the memory of a task.
+    """
     texts = docs.select("doc_id", text_key().alias("text_key"), "text")
     anchors = texts.select("text_key", "text").mapInArrow(_anchors, "anchor bigint, text_key bigint, place int, shared boolean")
     shared = anchors.selectExpr(
@@ -143,12 +247,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ).where("shared OR low < high")
     places = store(shared.groupBy("text_key").agg(F.collect_set("place").alias("places")), "shared-anchors")
     size = places.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.size("places")), F.lit(0)).alias("places")).first()
-    buckets = 1 + size["places"] * (WINDOW_WORDS - ANCHOR_WORDS + 1) // (2 * GROUP_WINDOWS)
     # A place is 4 bytes; count one row for each 50 of them when the size of a broadcast is checked.
-    suffixes = texts.join(broadcast_if_small(places, size["rows"] + size["places"] // 50), "text_key").select(
-        "doc_id", "text_key", "text", "places"
-    ).mapInArrow(_suffixes(buckets), GROUPED)
-    spans = suffixes.groupBy("bucket").applyInArrow(_deep_nodes, "text_key bigint, start int, end int")
+    around = texts.join(broadcast_if_small(places, size["rows"] + size["places"] // 50), "text_key").select("doc_id", "text_key", "text", "places")
+    most = size["places"] * (WINDOW_WORDS - ANCHOR_WORDS + 1)
+    frequent, least = _frequent_prefixes(around, group_suffixes) if most > group_suffixes else ([], np.empty(0, np.int64))
+    suffixes = around.mapInArrow(_grouped(1 + most // (2 * group_suffixes), frequent, least), GROUPED)
+    spans = suffixes.groupBy("bucket").applyInArrow(_subtree, "text_key bigint, start int, end int")
     return spans.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
@@ -172,14 +276,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, n_removed, and the text that is left, its words parted by one space.
 
     A word goes if it lies in a run of 13 words that also starts in a document
     with a smaller doc_id.  Rows with equal doc_id never take text from each
     other; a null doc_id counts as the largest.  Null texts have no words.
     """
-    spans = store(repeated_spans(docs), "repeated-spans")
+    spans = store(repeated_spans(docs, group_suffixes), "repeated-spans")
     size = spans.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.size("spans")), F.lit(0)).alias("spans")).first()
     texts = docs.select("doc_id", text_key().alias("text_key"), "text")
     joined = texts.join(broadcast_if_small(spans, size["rows"] + size["spans"] // 20), "text_key", "left")

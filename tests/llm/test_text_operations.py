@@ -81,7 +81,9 @@ def test_short_texts_of_frequent_shingles_meet(spark):
     assert got == {i: 1 if i < 4 else i for i, _ in rows}
 
 
-def test_repeated_passages_match_a_plain_search(docs):
+@pytest.mark.parametrize("group_suffixes", [repeated_text.GROUP_SUFFIXES, 40, 2])
+def test_repeated_passages_match_a_plain_search(docs, group_suffixes):
+    """Small groups make prefixes long, up to whole windows that are too frequent for one group."""
     rows = docs.collect()
     order = lambda r: 2**63 if r.doc_id is None else r.doc_id
     words, low = [re.findall(r"[^\x20\x09-\x0D]+", r.text or "") for r in rows], {}
@@ -92,7 +94,7 @@ def test_repeated_passages_match_a_plain_search(docs):
     for r, w in zip(rows, words):
         gone = {k for i in range(len(w) - 12) if low[tuple(w[i : i + 13])] < order(r) for k in range(i, i + 13)}
         want.append((r.doc_id, len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
-    got = [tuple(r) for r in repeated_text.without_repeats(docs).collect()]
+    got = [tuple(r) for r in repeated_text.without_repeats(docs, group_suffixes).collect()]
     assert sorted(map(str, got)) == sorted(map(str, want)) and any(r[2] for r in want)
 
 
