@@ -6,7 +6,8 @@ smallest document keeps the passage, all others lose it.  The tree is built in
 parts: suffixes are dealt out by their first words, and prefixes that too many
 suffixes share are made longer, until the suffixes of each fit in memory.  Each
 group of prefixes gives one subtree, cut at a depth of 13 words, as nothing
-below it matters.  A passage so frequent that its whole window is too large for
+below it matters; a path from the root to that depth is known by the hash of
+its words.  A passage so frequent that its whole window is too large for
 a group is a deep node already, and only its smallest document is looked up.
 
 Most suffixes share no long prefix with any other.  So a first pass looks at
@@ -34,8 +35,8 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 # Lengths that a prefix can have, in words.
 PREFIX_WORDS = (2, 5, WINDOW_WORDS)
-# Suffixes below one prefix, at most: about 40 MB.
-GROUP_SUFFIXES = 500_000
+# Suffixes below one prefix, at most: about 30 MB.
+GROUP_SUFFIXES = 1_000_000
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 
 
@@ -88,6 +89,7 @@ class Suffixes(NamedTuple):
     words: np.ndarray  # of the whole batch
     at: np.ndarray  # where each suffix begins among them
     start: np.ndarray  # where it begins in its text
+    window: np.ndarray  # the hash of its first 13 words
     ids: np.ndarray
     keys: np.ndarray
     known: np.ndarray  # whether a smaller document of the batch has the same window
@@ -101,18 +103,22 @@ def _suffixes(batch: pa.RecordBatch) -> Suffixes:
     at, text, start = at[some], text[some], start[some]
     ids = batch["doc_id"].fill_null(NO_ID).to_numpy()[text]
     window = window_hashes(words, WINDOW_WORDS)[at]
-    order = np.argsort(window, kind="stable")
-    known = np.empty(len(at), bool)
-    known[order] = _after_the_least(ids[order], window[order][1:] != window[order][:-1])
-    return Suffixes(words, at, start, ids, batch["text_key"].to_numpy()[text], known)
+    return Suffixes(words, at, start, window, ids, batch["text_key"].to_numpy()[text], _below_shared_nodes(window, ids))
 
 
-def _after_the_least(ids: np.ndarray, parted: np.ndarray) -> np.ndarray:
-    """Which ids are above the least of their node; ``parted`` tells where one node ends and the next begins."""
-    if not len(ids):
-        return np.empty(0, bool)
-    first = np.concatenate([[True], parted])
-    return ids > np.minimum.reduceat(ids, np.flatnonzero(first))[np.cumsum(first) - 1]
+def _below_shared_nodes(window: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which suffixes hang below a deep node that a smaller document has too.
+
+    Put in order, the suffixes are the leaves of their tree, and a deep node
+    ends where the window changes from one leaf to the next.
+    """
+    out = np.zeros(len(ids), bool)
+    if len(ids):
+        order = np.argsort(window)
+        leaves, of = window[order], ids[order]
+        first = np.concatenate([[True], leaves[1:] != leaves[:-1]])
+        out[order] = of > np.minimum.reduceat(of, np.flatnonzero(first))[np.cumsum(first) - 1]
+    return out
 
 
 def _prefixes(s: Suffixes, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +165,7 @@ def _frequent_prefixes(texts: DataFrame, limit: int) -> tuple[list[np.ndarray],
     return frequent, least
 
 
-GROUPED = "bucket int, words binary, ids binary, keys binary, starts binary, ends binary"
+GROUPED = "bucket int, windows binary, ids binary, keys binary, starts binary, ends binary"
 
 
 def _grouped(buckets: int, frequent: list[np.ndarray], least: np.ndarray):
@@ -172,21 +178,19 @@ def _grouped(buckets: int, frequent: list[np.ndarray], least: np.ndarray):
                 continue
             known, open_ = s.known.copy(), ~s.known
             if len(frequent) == len(PREFIX_WORDS):
-                window = window_hashes(s.words, WINDOW_WORDS)[s.at]
-                node = np.minimum(np.searchsorted(frequent[-1], window), len(least) - 1)
-                deep = frequent[-1][node] == window
+                node = np.minimum(np.searchsorted(frequent[-1], s.window), len(least) - 1)
+                deep = frequent[-1][node] == s.window
                 known |= deep & (s.ids > least[node])
                 open_ &= ~deep
-            codes = np.lib.stride_tricks.sliding_window_view((s.words >> np.uint64(32)).astype(np.uint32), WINDOW_WORDS)
             rows = []
             for bucket, part in _parts(_prefixes(s, frequent[: len(PREFIX_WORDS) - 1])[0], np.flatnonzero(open_), buckets):
-                rows.append((bucket, codes[s.at[part]].tobytes(), s.ids[part].tobytes(), s.keys[part].tobytes(), s.start[part].astype(np.int32).tobytes(), b""))
+                rows.append((bucket, s.window[part].tobytes(), s.ids[part].tobytes(), s.keys[part].tobytes(), s.start[part].astype(np.int32).tobytes(), b""))
             keys, starts, ends = _spans(s.keys[known], s.start[known])
             for bucket, part in _parts(keys.view(np.uint64), np.arange(len(keys)), buckets):
                 rows.append((buckets + bucket, b"", b"", keys[part].tobytes(), starts[part].tobytes(), ends[part].tobytes()))
             columns = list(zip(*rows)) or [()] * 6
             kinds = [pa.int32()] + [pa.binary()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "words", "ids", "keys", "starts", "ends"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "windows", "ids", "keys", "starts", "ends"])
 
     return run
 
@@ -211,26 +215,12 @@ def _spans(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], starts[first], starts[last] + np.int32(WINDOW_WORDS)
 
 
-def _repeated_in_subtree(words: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which suffixes hang below a deep node that a smaller document has too.
-
-    The leaves of a suffix tree are its suffixes in order, and it branches
-    where neighbours stop being alike: leaves that agree in all words of the
-    window are below the same deep node.
-    """
-    order = np.lexsort(words.T[::-1])
-    leaves = words[order]
-    out = np.empty(len(ids), bool)
-    out[order] = _after_the_least(ids[order], (leaves[1:] != leaves[:-1]).any(axis=1))
-    return out
-
-
 def _subtree(table: pa.Table) -> pa.Table:
     """The spans that the texts of one group lose."""
     join = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
     keys, starts, ends = join("keys", np.int64), join("starts", np.int32), join("ends", np.int32)
     if not len(ends):
-        hit = _repeated_in_subtree(join("words", np.uint32).reshape(-1, WINDOW_WORDS), join("ids", np.int64))
+        hit = _below_shared_nodes(join("windows", np.uint64), join("ids", np.int64))
         keys, starts, ends = _spans(keys[hit], starts[hit])
     return pa.table({"text_key": pa.array(keys), "start": pa.array(starts), "end": pa.array(ends)})
 
@@ -248,7 +238,8 @@ def repeated_spans(docs: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> Dat
     places = store(shared.groupBy("text_key").agg(F.collect_set("place").alias("places")), "shared-anchors")
     size = places.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.size("places")), F.lit(0)).alias("places")).first()
     # A place is 4 bytes; count one row for each 50 of them when the size of a broadcast is checked.
-    around = texts.join(broadcast_if_small(places, size["rows"] + size["places"] // 50), "text_key").select("doc_id", "text_key", "text", "places")
+    joined = texts.join(broadcast_if_small(places, size["rows"] + size["places"] // 50), "text_key")
+    around = store(joined.select("doc_id", "text_key", "text", "places"), "texts-with-anchors")
     most = size["places"] * (WINDOW_WORDS - ANCHOR_WORDS + 1)
     frequent, least = _frequent_prefixes(around, group_suffixes) if most > group_suffixes else ([], np.empty(0, np.int64))
     suffixes = around.mapInArrow(_grouped(1 + most // (2 * group_suffixes), frequent, least), GROUPED)
