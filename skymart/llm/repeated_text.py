@@ -225,6 +225,21 @@ def _subtree(table: pa.Table) -> pa.Table:
     return pa.table({"text_key": pa.array(keys), "start": pa.array(starts), "end": pa.array(ends)})
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of one text that overlap or touch, as one: windows that follow each other come from different subtrees."""
+    for batch in batches:
+        spans = batch["spans"]
+        row = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy()) << 32
+        start, end = (row | part.to_numpy() for part in spans.flatten().flatten())
+        reach = np.maximum.accumulate(end)
+        first = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]])) if len(row) else row
+        last = np.concatenate([first[1:], [len(row)]]) - 1 if len(row) else row
+        parts = [pa.array((side & 0xFFFFFFFF).astype(np.int32)) for side in (start[first], reach[last])]
+        edges = np.searchsorted(row[first], np.arange(batch.num_rows + 1) << 32).astype(np.int32)
+        merged = pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays(parts, names=["start", "end"]))
+        yield pa.RecordBatch.from_arrays([batch["text_key"], merged], names=["text_key", "spans"])
+
+
 def repeated_spans(docs: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """(text_key, spans): per text the word ranges, end excluded, that a document with a smaller doc_id also holds.
 
@@ -244,7 +259,8 @@ def repeated_spans(docs: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> Dat
     frequent, least = _frequent_prefixes(around, group_suffixes) if most > group_suffixes else ([], np.empty(0, np.int64))
     suffixes = around.mapInArrow(_grouped(1 + most // (2 * group_suffixes), frequent, least), GROUPED)
     spans = suffixes.groupBy("bucket").applyInArrow(_subtree, "text_key bigint, start int, end int")
-    return spans.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    lists = spans.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return lists.mapInArrow(_merged, lists.schema)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
