@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.plans import audit, journeys, loads, mart as mart_plan, profiles, quality, reports, trends
+from skymart.plans import airframes, audit, journeys, loads, mart as mart_plan, profiles, quality, reports, trends
 from skymart.plans.enrich import RAW_FLIGHT_COLUMNS, enrich_flights as enrich_plan
 from skymart.plans.loads import Warehouse
 from skymart.plans.pipeline import Pipeline
@@ -372,6 +372,29 @@ def fleet_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.fleet_utilisation(_pipeline(spark, source_dir).enriched)
 
 
+def revenue_change_bridge(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """What moved each airport's revenue from month to month: capacity, load or price."""
+    return trends.revenue_change_bridge(_tables(spark, source_dir, warehouse).mart)
+
+
+def airframe_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours, revenue per hour and positioning moves of each aircraft per month."""
+    p = _pipeline(spark, source_dir)
+    return airframes.airframe_utilisation(p.operations, p.sources.airframe_assignments, p.sources.ticket_flights)
+
+
+def knock_on_delays(spark: SparkSession, source_dir: str, turnaround: int = airframes.TURNAROUND_MINUTES) -> DataFrame:
+    """Late flights that made later flights of the same aircraft late, and what that cost."""
+    p = _pipeline(spark, source_dir)
+    return airframes.knock_on_delays(p.operations, p.sources.airframe_assignments, turnaround)
+
+
+def delay_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes of late departures by reported cause, month and airport."""
+    p = _pipeline(spark, source_dir)
+    return airframes.delay_causes(p.operations, p.sources.delay_reasons)
+
+
 def punctuality_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's punctuality as published at its end and as known now."""
     s = Sources(spark, source_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions.labels import MIN_LOAD_FACTOR, classify_performance, route_label
 from skymart.functions.numeric import POS_INF
-from skymart.functions.time import epoch_micros, minutes_between, year_month
+from skymart.functions.time import EPOCH_DATE, epoch_micros, minutes_between, year_month
 from skymart.operators.aggregates import count_where, mean_where
 from skymart.operators.joins import growing
 from skymart.plans.reports import PRICING_TOLERANCE, monthly_economics
@@ -124,3 +124,40 @@ def cancelled_flight_impact(enriched: DataFrame, statuses: DataFrame, tickets: D
     )
     share = F.col("cancelled_revenue").cast("double") / F.col("total_revenue").cast("double")
     return out.where(F.col("cancelled_flights") > 0).withColumn("revenue_share", F.when(F.col("total_revenue") != 0, share))
+
+
+def revenue_change_bridge(mart: DataFrame) -> DataFrame:
+    """What moved each departure airport's revenue from one calendar month to the next: capacity, load or price.
+
+    The effects add up to the change.  Without seats or passengers in one of
+    the months the change has no such parts and is all ``other_effect``.
+    """
+    nth = F.year("departure_date") * 12 + F.month("departure_date") - 1
+    sums = mart.where(F.col("departure_date") != F.lit(EPOCH_DATE).cast("date")).groupBy(nth.alias("nth"), "departure_airport").agg(
+        F.sum("ask").alias("ask"), F.sum("rpk").alias("rpk"), F.sum("revenue").alias("revenue")
+    )
+    # Every month counts once for itself and once as the month before the next one.
+    sides = sums.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("later")).withColumn("nth", F.col("nth") + F.col("later"))
+    side = lambda c, later: F.coalesce(F.sum(F.when(F.col("later") == later, F.col(c))), F.lit(0))
+    both = sides.groupBy("nth", "departure_airport").agg(
+        *[side(c, later).alias(f"{c}{later}") for c in ("ask", "rpk") for later in (0, 1)],
+        *[side("revenue", later).cast("decimal(38,2)").alias(name) for later, name in enumerate(("revenue", "previous_revenue"))],
+    )
+    # One row per calendar month, so it stays small however much the mart holds.
+    paired = sides.groupBy("nth").agg(F.countDistinct("later").alias("months")).where("months = 2").select("nth")
+    now, before = F.col("revenue").cast("double"), F.col("previous_revenue").cast("double")
+    split = (F.col("ask0") != 0) & (F.col("ask1") != 0) & (F.col("rpk0") != 0) & (F.col("rpk1") != 0)
+    load = [F.col(f"rpk{i}") / F.col(f"ask{i}") for i in (0, 1)]
+    effects = {
+        "capacity_effect": F.when(split, (F.col("ask0") - F.col("ask1")) * before / F.col("ask1")),
+        "load_effect": F.when(split, F.col("ask0") * (load[0] - load[1]) * before / F.col("rpk1")),
+        "price_effect": F.when(split, F.col("rpk0") * (now / F.col("rpk0") - before / F.col("rpk1"))),
+        "other_effect": F.when(~split, now - before),
+    }
+    return both.join(F.broadcast(paired), "nth", "left_semi").select(
+        (F.floor(F.col("nth") / 12) * 100 + F.col("nth") % 12 + 1).cast("int").alias("month"),
+        "departure_airport",
+        "revenue",
+        "previous_revenue",
+        *[F.when(F.abs(e) >= 0.01, e).otherwise(0.0).alias(name) for name, e in effects.items()],
+    )

@@ -82,6 +82,10 @@ BOARDING_PASSES = _struct(
     ("seat_no", StringType()),
 )
 
+AIRFRAME_ASSIGNMENTS = _struct(("flight_id", LongType()), ("airframe_id", LongType()), ("assigned_at", TimestampNTZType()))
+
+DELAY_REASONS = _struct(("flight_id", LongType()), ("reason", StringType()), ("minutes", IntegerType()), ("reported_at", TimestampNTZType()))
+
 QUERY_LOG = _struct(
     ("event_time", TimestampNTZType()),
     ("query", StringType()),
@@ -100,6 +104,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "flight_statuses": FLIGHT_STATUSES,
     "ticket_flights": TICKET_FLIGHTS,
     "boarding_passes": BOARDING_PASSES,
+    "airframe_assignments": AIRFRAME_ASSIGNMENTS,
+    "delay_reasons": DELAY_REASONS,
     "query_log": QUERY_LOG,
 }
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = ["aircrafts", "airports", "flights", "flight_statuses", "ticket_flights", "boarding_passes", "query_log"]
+SOURCE_TABLES = ["aircrafts", "airports", "flights", "flight_statuses", "ticket_flights", "boarding_passes", "airframe_assignments", "delay_reasons", "query_log"]
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
