@@ -25,6 +25,7 @@ from skymart.sources.dimensions import aircraft_dimension as aircraft_plan, airp
 from skymart.sources.sinks import overwrite_snapshot, write_colocated
 from skymart.sources.tables import Sources, batch_fingerprint
 from skymart.streaming.incremental import IncrementalPipeline, live_route_totals as route_totals
+from skymart.streaming.notices import affected_passengers, first_notices, follow_notices
 from skymart.streaming.stored import StoredTables
 
 
@@ -372,6 +373,18 @@ def fleet_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.fleet_utilisation(_pipeline(spark, source_dir).enriched)
 
 
+def one_stop_connections(spark: SparkSession, source_dir: str, least_minutes: int = 45, most_minutes: int = 240) -> DataFrame:
+    """Markets that the schedule serves with one stop, beside their direct flights."""
+    return journeys.one_stop_connections(Sources(spark, source_dir).flights, least_minutes, most_minutes)
+
+
+def disruption_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the status feed and report, per disrupted flight, how early passengers could be told and how many they are."""
+    wh, s = _warehouse(spark, "disruption_notices"), Sources(spark, source_dir)
+    follow_notices(spark, source_dir, wh)
+    return affected_passengers(first_notices(wh), s.flights, s.ticket_flights)
+
+
 def revenue_change_bridge(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """What moved each airport's revenue from month to month: capacity, load or price."""
     return trends.revenue_change_bridge(_tables(spark, source_dir, warehouse).mart)

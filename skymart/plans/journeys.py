@@ -51,3 +51,35 @@ def journey_revenue(tickets: DataFrame, flights: DataFrame, max_connection_hours
         F.count(F.when(F.col("__segments") > 1, 1)).cast("bigint").alias("connecting_journeys"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
     )
+
+
+def one_stop_connections(flights: DataFrame, least_minutes: int = 45, most_minutes: int = 240) -> DataFrame:
+    """Pairs of scheduled flights that connect two airports by one stop, per origin and destination.
+
+    Flights meet by airport and by slice of time as long as the longest wait, so
+    a busy hub is spread over many keys and only flights of neighbouring slices
+    are compared.  Pairs are summed before they are shuffled.
+    """
+    minute = 60_000_000
+    planned = flights.distinct().where("scheduled_arrival > scheduled_departure").select(
+        "departure_airport", "arrival_airport", epoch_micros("scheduled_departure").alias("departs"), epoch_micros("scheduled_arrival").alias("arrives")
+    )
+    part = lambda time: F.floor(time / (most_minutes * minute))
+    earliest, latest = F.col("arrives") + least_minutes * minute, F.col("arrives") + most_minutes * minute
+    first = planned.select(
+        F.col("departure_airport").alias("origin"), F.col("arrival_airport").alias("hub"), F.col("departs").alias("left"),
+        earliest.alias("earliest"), latest.alias("latest"), F.explode(F.sequence(part(earliest), part(latest))).alias("slice"),
+    )
+    second = planned.select(
+        F.col("departure_airport").alias("hub"), F.col("arrival_airport").alias("destination"), "departs", "arrives", part(F.col("departs")).alias("slice")
+    )
+    pairs = first.join(second, ["hub", "slice"]).where("departs BETWEEN earliest AND latest AND destination != origin")
+    by_hub = pairs.groupBy("origin", "destination", "hub").agg(F.count(F.lit(1)).alias("pairs"), F.min(F.col("arrives") - F.col("left")).alias("fastest"))
+    markets = by_hub.groupBy("origin", "destination").agg(
+        F.sum("pairs").alias("connections"),
+        F.count(F.lit(1)).alias("hubs"),
+        F.min(F.struct(-F.col("pairs"), "hub"))["hub"].alias("top_hub"),
+        (F.min("fastest") / (60 * minute)).alias("fastest_hours"),
+    )
+    direct = planned.groupBy(F.col("departure_airport").alias("origin"), F.col("arrival_airport").alias("destination")).agg(F.count(F.lit(1)).alias("direct_flights"))
+    return markets.join(direct, ["origin", "destination"], "left").fillna(0, ["direct_flights"])
