@@ -385,6 +385,11 @@ def disruption_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     return affected_passengers(first_notices(wh), s.flights, s.ticket_flights)
 
 
+def statement_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each shape of audited statement runs, fails and is slow."""
+    return audit.statement_performance(Sources(spark, source_dir).query_log)
+
+
 def revenue_change_bridge(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """What moved each airport's revenue from month to month: capacity, load or price."""
     return trends.revenue_change_bridge(_tables(spark, source_dir, warehouse).mart)
