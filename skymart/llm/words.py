@@ -36,9 +36,10 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     With ``lower``, A-Z count as a-z.  The second array has one more entry
     than there are texts.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    words, starts = _split(pc.ascii_lower(texts) if lower else texts)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
+    words, starts = _split(texts.cast(pa.large_string()).fill_null(""))
+    # Words are lowered, not texts: on a cut of a batch, ascii_lower mixes up the bytes of its texts.
+    different = pc.ascii_lower(words.dictionary) if lower else words.dictionary
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, different.to_pylist()), np.uint64, len(different))
     return (hashes[words.indices.to_numpy()] if len(words) else hashes), starts
 
 

@@ -5,9 +5,11 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skymart.llm import fingerprints, main_text, pseudonyms, token_counts
+from skymart.llm.words import portions, word_hashes
 
 STORY = "A sentence of the article, with some more words in it. " * 5
 TALK = "I disagree with all of this, and I say so. " * 40
@@ -97,3 +99,11 @@ def test_texts_that_differ_have_different_roots():
     two = one.translate(str.maketrans("ab", "ba"))
     a, b = fingerprints.fingerprint(one), fingerprints.fingerprint(two)
     assert a[:32] != b[:32] and fingerprints.fingerprint(one) == a
+
+
+def test_words_of_cut_batches_are_lowered_whole():
+    texts = [f"É{'é' * i} ÀB Word{i}" for i in range(60)] + [None, ""]
+    for size in (100, 1 << 20):
+        parts = portions(iter([pa.RecordBatch.from_pydict({"text": texts})]), size=size)
+        found = np.concatenate([word_hashes(part["text"], lower=True)[0] for part in parts])
+        assert found.tolist() == word_hashes(pa.array([f"É{'é' * i} Àb word{i}" for i in range(60)]))[0].tolist()
