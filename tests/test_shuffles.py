@@ -2,7 +2,7 @@
 
 from helpers import AIRCRAFTS, AIRPORTS, money, ts, write_sources
 from skymart.operators import joins
-from skymart.plans import wide
+from skymart.plans import profiles, wide
 from skymart.plans.enrich import enrich_flights
 from skymart.sources.dimensions import aircraft_dimension, airport_dimension
 from skymart.sources.tables import Sources
@@ -33,3 +33,10 @@ def test_stored_wide_tables_deal_each_feed_out_once(spark, scratch, monkeypatch)
         assert shuffles(stored) == 1
         assert stored.schema.names == plain.schema.names and stored.count() == 7
         assert sorted(map(str, stored.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_no_shows_join_no_feeds(spark, scratch):
+    s = sources(spark, scratch)
+    report = profiles.route_no_shows(s.ticket_flights, s.boarding_passes, s.flights)
+    assert "SortMergeJoin" not in report._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in report.collect()] == [("AAA", "BBB", 4, 2, 0.5)]
