@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.operators.joins import bounded_broadcast, growing
+from skymart.operators.joins import bounded_broadcast, growing, tasks_for
 from skymart.sources.dimensions import Dimension
 
 CANONICAL_STATUSES = ["Scheduled", "On Time", "Delayed", "Departed", "Arrived", "Cancelled"]
@@ -177,8 +177,11 @@ def validate_boarding_passes(passes: DataFrame, tickets: DataFrame) -> DataFrame
 
 
 def delivery_repeats(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
-    """Rows, distinct rows, exact repeats and keys with conflicting rows of one table."""
-    per_key = with_copies(df).groupBy(*key).agg(
+    """Rows, distinct rows, exact repeats and keys with conflicting rows of one table.
+
+    Rows are dealt out once, by their key, which serves both the count of copies and that of conflicts.
+    """
+    per_key = with_copies(df.repartition(tasks_for(df), *key)).groupBy(*key).agg(
         F.count(F.lit(1)).alias("__distinct"), F.sum("copies").alias("__rows")
     )
     out = per_key.agg(

@@ -2,7 +2,7 @@
 
 from helpers import AIRCRAFTS, AIRPORTS, money, ts, write_sources
 from skymart.operators import joins
-from skymart.plans import profiles, wide
+from skymart.plans import profiles, quality, wide
 from skymart.plans.enrich import enrich_flights
 from skymart.sources.dimensions import aircraft_dimension, airport_dimension
 from skymart.sources.tables import Sources
@@ -35,6 +35,13 @@ def test_stored_wide_tables_deal_each_feed_out_once(spark, scratch, monkeypatch)
         assert sorted(map(str, stored.collect())) == sorted(map(str, plain.collect()))
 
 
+def test_repeats_are_counted_with_one_shuffle(spark, scratch, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 5)
+    report = quality.delivery_repeats(sources(spark, scratch).ticket_flights, "ticket_flights", ["flight_id", "ticket_no"])
+    assert shuffles(report) == 1
+    assert [tuple(r) for r in report.collect()] == [("ticket_flights", 14, 7, 7, 1)]
+
+
 def test_no_shows_join_no_feeds(spark, scratch):
     s = sources(spark, scratch)
     report = profiles.route_no_shows(s.ticket_flights, s.boarding_passes, s.flights)
