@@ -81,6 +81,13 @@ def test_short_texts_of_frequent_shingles_meet(spark):
     assert got == {i: 1 if i < 4 else i for i, _ in rows}
 
 
+def test_copies_among_long_texts_go(spark):
+    # Made up: twelve texts of 1 MB in one batch, six of them copies in small letters.
+    text = "concat(repeat('É', id % 6), if(id < 6, ' WORD', ' word'), id % 6, repeat(' x', 500000))"
+    docs = spark.range(0, 12, 1, 1).selectExpr("id AS doc_id", f"{text} AS text")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id").collect()) == list(range(6))
+
+
 @pytest.mark.parametrize("group_suffixes", [repeated_text.GROUP_SUFFIXES, 40, 2])
 def test_repeated_passages_match_a_plain_search(docs, group_suffixes):
     """Small groups make prefixes long, up to whole windows that are too frequent for one group."""
