@@ -16,13 +16,26 @@ from skymart.llm.stored import store
 from skymart.llm.toxicity import without_toxic
 
 
+# Rows that Spark hands to Python at once: whole texts are long, and each batch is held several times over.
+BATCH_ROWS = 2000
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Let the session hand at most ``BATCH_ROWS`` documents at once to Python; a lower limit stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity classifier rejects go."""
+    _limit_batches(spark)
     return without_toxic(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near-duplicates stays."""
+    _limit_batches(spark)
     return one_of_each_group(docs)
 
 
@@ -33,6 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Personal numbers, dates and addresses become pseudonyms; n_chars follows the text."""
+    _limit_batches(spark)
     hidden = with_pseudonyms(docs, "corpus", "__replaced")
     return hidden.selectExpr(*["CAST(length(text) AS BIGINT) AS n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns])
 

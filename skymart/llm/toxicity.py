@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
+from skymart.llm.words import portions
 
 # Labelled documents used for learning, at most about so many.
 TRAINING_ROWS = 12_000
@@ -168,7 +168,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity")
     at = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, at):
             scores = [float(1 / (1 + np.exp(-np.clip(bias + weights[f].sum(), -30, 30)))) for f in present(batch.column(at), vocabulary)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, column])
 

@@ -19,7 +19,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], column: str | int = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` bytes of text at most, or a single longer text."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
