@@ -4,8 +4,11 @@ from helpers import AIRCRAFTS, AIRPORTS, money, ts, write_sources
 from skymart.operators import joins
 from skymart.plans import profiles, quality, wide
 from skymart.plans.enrich import enrich_flights
+from skymart.plans.loads import Warehouse, load_dimensions
+from skymart.plans.stored_mart import StoredMart
 from skymart.sources.dimensions import aircraft_dimension, airport_dimension
 from skymart.sources.tables import Sources
+from skymart.streaming import incremental
 
 
 def sources(spark, folder):
@@ -35,6 +38,34 @@ def test_stored_wide_tables_deal_each_feed_out_once(spark, scratch, monkeypatch)
         assert sorted(map(str, stored.collect())) == sorted(map(str, plain.collect()))
 
 
+def test_first_deliveries_deal_each_feed_out_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 5)
+    s, wh, found = sources(spark, f"{scratch}/landing"), Warehouse(spark, f"{scratch}/wh"), {}
+    load_dimensions(s, wh)
+    store, bring_to = incremental.append_batch, StoredMart.bring_to
+
+    def stored(df, path, *args, **kwargs):
+        found[path.removeprefix(wh.path(""))] = shuffles(df)
+        store(df, path, *args, **kwargs)
+
+    def brought(mart, tables, *args):
+        found.update({origin: shuffles(table) for origin, table in tables.items()})
+        bring_to(mart, tables, *args)
+
+    monkeypatch.setattr(incremental, "append_batch", stored)
+    monkeypatch.setattr(StoredMart, "bring_to", brought)
+    inc = incremental.IncrementalPipeline(spark, "", wh)
+    for name in ("flights", "ticket_flights", "boarding_passes"):
+        inc.deliver(name, getattr(s, name), 0)
+    assert {name: found[name] for name in ("tickets_wide", "passes_wide")} == {"tickets_wide": 1, "passes_wide": 1}
+    assert {name: found[name] for name in ("raw/ticket_flights", "raw/boarding_passes", "revenue", "traffic")} == dict.fromkeys(
+        ("raw/ticket_flights", "raw/boarding_passes", "revenue", "traffic"), 0)
+    for name, table in (("ticket_flights", "tickets_wide"), ("boarding_passes", "passes_wide")):
+        columns = getattr(s, name).columns
+        want = sorted(map(str, getattr(s, name).distinct().collect()))
+        assert sorted(map(str, wh.read(table).select(*columns).collect())) == sorted(map(str, wh.raw(name).collect())) == want
+
+
 def test_repeats_are_counted_with_one_shuffle(spark, scratch, monkeypatch):
     monkeypatch.setattr(joins, "TASK_ROWS", 5)
     report = quality.delivery_repeats(sources(spark, scratch).ticket_flights, "ticket_flights", ["flight_id", "ticket_no"])
