@@ -1,8 +1,9 @@
 """Each feed is dealt out once, whatever its size; the rows are made up for the tests."""
 
 from helpers import AIRCRAFTS, AIRPORTS, money, ts, write_sources
+from skymart import jobs
 from skymart.operators import joins
-from skymart.plans import profiles, quality, wide
+from skymart.plans import loads, profiles, quality, wide
 from skymart.plans.enrich import enrich_flights
 from skymart.plans.loads import Warehouse, load_dimensions
 from skymart.plans.stored_mart import StoredMart
@@ -38,6 +39,22 @@ def test_stored_wide_tables_deal_each_feed_out_once(spark, scratch, monkeypatch)
         assert sorted(map(str, stored.collect())) == sorted(map(str, plain.collect()))
 
 
+def test_loaded_passes_are_dealt_out_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 5)
+    s, found, store = sources(spark, scratch), {}, loads.append_batch
+
+    def stored(df, path, *args, **kwargs):
+        found[path.split("/first/")[-1]] = shuffles(df)
+        store(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(loads, "append_batch", stored)
+    monkeypatch.setattr(loads, "write_wide", lambda df, path: (found.update({path.split("/first/")[-1]: shuffles(df)}), df.write.parquet(path)))
+    wide_passes = jobs.widen_boarding_passes(spark, scratch)
+    assert (found["passes_wide"], found["raw/boarding_passes"]) == (1, 0)
+    want = sorted(map(str, s.boarding_passes.distinct().collect()))
+    assert sorted(map(str, wide_passes.select(*s.boarding_passes.columns).collect())) == want
+
+
 def test_first_deliveries_deal_each_feed_out_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(joins, "TASK_ROWS", 5)
     s, wh, found = sources(spark, f"{scratch}/landing"), Warehouse(spark, f"{scratch}/wh"), {}
